@@ -330,7 +330,11 @@ fact_sales_current AS (
 def warehouse_sql(body: str, as_of=None) -> str:
     """A full DuckDB query over the raw tables: params, silver and gold CTEs, then ``body``."""
     from starloom.plans.silver import SILVER_SQL, params_sql
-    return f"WITH {params_sql(as_of)}, {SILVER_SQL}, {GOLD_SQL}\n{body}"
+    head = f"WITH {params_sql(as_of)}, {SILVER_SQL}, {GOLD_SQL}"
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"{head},\n{stripped[5:]}"
+    return f"{head}\n{body}"
 
 
 DIM_CUSTOMER_SQL = "SELECT * FROM dim_customer"
