@@ -113,6 +113,44 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         return rows
 
+    def committed_keys(self, layer: str, table: str) -> set[str]:
+        """Batch keys already appended to an append-only table."""
+        log = self._log(layer, table)
+        if log is None:
+            return set()
+        return {r["run_id"] for r in log.select("run_id").distinct().collect()}
+
+    def append(self, layer: str, table: str, df: DataFrame, key: str) -> int | None:
+        """Append ``df`` to an append-only table exactly once per ``key``.
+
+        The rows go to a new part folder; the key is committed to the table's log
+        only after the write succeeds, and a key already committed is skipped, so
+        a rerun or a restart after a stop neither loses nor doubles a batch.
+        Returns rows written, or None when the key was already committed.
+        """
+        if key in self.committed_keys(layer, table):
+            return None
+        version = _new_version()
+        obs = Observation(f"rows_{layer}_{table}_{version}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")) \
+          .write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
+        rows = int(obs.get["rows"])
+        commit = self.spark.createDataFrame(
+            [(version, rows, key, dt.datetime.now(dt.timezone.utc).isoformat())], _LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
+        return rows
+
+    def read_appended(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+        """All committed parts of an append-only table (the first commit of each key)."""
+        log = self._log(layer, table)
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        firsts = log.groupBy("run_id").agg(F.min("version").alias("version")).collect()
+        paths = [f"{self.table_dir(layer, table)}/v={r['version']}" for r in firsts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def append_audit(self, rows: list[tuple]) -> None:
         """Append load-audit rows to the persistent audit table; earlier rows stay."""
         if rows:
