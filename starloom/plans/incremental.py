@@ -207,7 +207,7 @@ def late_extract_lines_job(spark: SparkSession, source_dir: str,
 
 # DuckDB SQL of the incremental results over the raw tables, for tests with a fixed
 # ``as_of`` (the ``params`` CTE); the extract CTEs come from ``extracts.EXTRACT_LINES_SQL``.
-_CLEANSED_EXTRACT_SALES_SQL = """
+CLEANSED_EXTRACT_SALES_SQL = """
 cleansed_extract_sales AS (
   SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
          CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
@@ -223,14 +223,14 @@ cleansed_extract_sales AS (
                    ELSE sls_price END AS INTEGER) AS sls_price
   FROM extract_sales)"""
 
-LATE_EXTRACT_LINES_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {_CLEANSED_EXTRACT_SALES_SQL}
+LATE_EXTRACT_LINES_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {CLEANSED_EXTRACT_SALES_SQL}
 SELECT file_name, line_no, sls_ord_num, sls_order_dt AS order_date, file_date,
        CAST(datediff('day', sls_order_dt, file_date) AS INTEGER) AS days_late
 FROM (SELECT *, CAST(strptime(regexp_extract(file_name, '_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE) AS file_date
       FROM cleansed_extract_sales WHERE sls_order_dt IS NOT NULL) t
 WHERE datediff('day', sls_order_dt, file_date) > 30"""
 
-INCREMENTAL_SALES_LOAD_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {_CLEANSED_EXTRACT_SALES_SQL},
+INCREMENTAL_SALES_LOAD_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {CLEANSED_EXTRACT_SALES_SQL},
 sales_files AS (
   SELECT DISTINCT file_name FROM extract_lines WHERE starts_with(file_name, 'sales_details_')),
 loaded_files AS (
