@@ -16,12 +16,13 @@ customer id, so no customer's candidates pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.dedup import latest_per_key
-from starloom.plans import silver
+from starloom.operators.keys import surrogate_keys
+from starloom.plans import gold, silver
 from starloom.schemas import BRONZE, SILVER
 from starloom.sources import extracts
 from starloom.sources.raw import read_extract_lines, read_source
@@ -267,3 +268,97 @@ SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_last
        CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
        cst_create_date, (SELECT as_of FROM params) AS dwh_create_date
 FROM winners"""
+
+
+# --- gold refresh after incremental merges ------------------------------------
+
+FACT_INCREMENTS = "fact_sales_increments"
+_CUSTOMER_NATURAL_KEY = ("customer_id", "country", "birth_date", "gender")
+
+
+def _ordinal_within(df: DataFrame, keys) -> DataFrame:
+    """Number identical natural keys 1..k so repeated dimension rows pair one to one."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in df.columns if c not in keys])
+    return df.withColumn("_ord", F.row_number().over(w))
+
+
+def refresh_customer_dimension(old_dim: DataFrame, rows: DataFrame) -> DataFrame:
+    """Customer dimension rows with stable keys: matched rows keep their key, new rows
+    are numbered after the largest existing key in the dimension's order.
+
+    Attributes outside the natural key (names, marital status, create date) take
+    their new values in place.
+    """
+    keys = list(_CUSTOMER_NATURAL_KEY)
+    old = _ordinal_within(old_dim.select(*keys, "customer_key"), keys)
+    new = _ordinal_within(rows, keys)
+    cond = [new[k].eqNullSafe(old[k]) for k in keys] + [new["_ord"] == old["_ord"]]
+    matched = new.join(old, cond, "left").select(new["*"], old["customer_key"])
+    kept = matched.where(F.col("customer_key").isNotNull()).drop("_ord")
+    fresh = matched.where(F.col("customer_key").isNull()).drop("_ord", "customer_key")
+    top = old_dim.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0]
+    order = [F.col(c).asc_nulls_first() for c in (*keys, "customer_number", "first_name",
+                                                  "last_name", "martial_status", "create_date")]
+    numbered = surrogate_keys(fresh, order, "customer_key")
+    numbered = numbered.withColumn("customer_key", F.col("customer_key") + F.lit(top))
+    return kept.unionByName(numbered).select(*gold.DIM_CUSTOMER_COLUMNS)
+
+
+def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
+    """Bring the stored star schema up to date after incremental loads, without a rebuild.
+
+    The customer dimension keeps every existing key and numbers only new rows; the
+    product dimension, which incremental loads do not touch, stays as stored; fact
+    rows are added only for sales files appended since the last refresh, each file
+    exactly once. Returns (table_name, rows_before, rows_added, rows_after).
+    """
+    run_id, audit = new_run_id(), []
+    try:
+        old_dim = wh.read("gold", "dim_customer")
+        before_dim = old_dim.count()
+        rows = gold.customer_rows(wh.read("silver", "crm_cust_info"),
+                                  wh.read("silver", "erp_cust_az12"),
+                                  wh.read("silver", "erp_loc_a101"))
+        with TableLoad(run_id, "gold", "dim_customer", audit) as load:
+            load.rows = wh.replace("gold", "dim_customer",
+                                   refresh_customer_dimension(old_dim, rows), run_id)
+        after_dim = load.rows
+        products, customers = wh.read("gold", "dim_products"), wh.read("gold", "dim_customer")
+        before_fact = fact_with_increments(wh).count()
+        applied = wh.committed_keys("gold", FACT_INCREMENTS)
+        increments = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
+        files = sorted(r[0] for r in increments.select("source_file").distinct().collect())
+        added = 0
+        for name in files:
+            if name in applied:
+                continue
+            sales = increments.where(F.col("source_file") == name)
+            with TableLoad(run_id, "gold", f"fact_sales/{name}", audit) as load:
+                load.rows = wh.append("gold", FACT_INCREMENTS,
+                                      gold.fact_sales(sales, products, customers), name) or 0
+            added += load.rows
+    finally:
+        wh.append_audit(audit)
+    return wh.spark.createDataFrame(
+        [("dim_customer", before_dim, after_dim - before_dim, after_dim),
+         ("fact_sales", before_fact, added, before_fact + added)],
+        "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+def fact_with_increments(wh: Warehouse) -> DataFrame:
+    """The stored fact and every fact increment added since the last full refresh."""
+    base = wh.read("gold", "fact_sales")
+    return base.unionByName(wh.read_appended("gold", FACT_INCREMENTS, base.schema))
+
+
+def incremental_fact_refresh_job(spark: SparkSession, source_dir: str,
+                                 warehouse: str | None = None, as_of=None) -> DataFrame:
+    """Full refresh once if needed, merge the extract files, then refresh gold incrementally."""
+    from starloom.plans.refresh import refresh_warehouse, warehouse_for
+    wh = warehouse_for(spark, source_dir, warehouse)
+    if not wh.exists("gold", "fact_sales"):
+        refresh_warehouse(spark, source_dir, wh, as_of)
+    lines = read_extract_lines(spark, source_dir)
+    append_sales_files(wh, lines, as_of)
+    upsert_customer_files(wh, read_source(spark, source_dir, "crm_cust_info"), lines, as_of)
+    return refresh_gold_incrementally(wh)
