@@ -10,7 +10,7 @@ or doubled. Nothing is deleted or overwritten in place; old versions stay until
 an operator removes them under the store's retention policy.
 
 The store root is a shared folder on the cluster, taken from the setting
-``starloom.warehouse.dir`` or, when unset, ``<spark.sql.warehouse.dir>/starloom``.
+``spark.starloom.warehouse.dir`` or, when unset, ``<spark.sql.warehouse.dir>/starloom``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WAREHOUSE_SETTING = "starloom.warehouse.dir"
+WAREHOUSE_SETTING = "spark.starloom.warehouse.dir"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),

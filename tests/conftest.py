@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoint")))
-               .config("starloom.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+               .config("spark.starloom.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
                .getOrCreate())
     session.sparkContext.setLogLevel("OFF")
     yield session
