@@ -15,20 +15,35 @@ def int_date_text(c: Column) -> Column:
     return F.when((c != 0) & (F.length(s) == 8), s)
 
 
+def _calendar_date(c: Column) -> Column:
+    """The date of a positive 8-digit ``yyyyMMdd`` integer, or NULL when it is not a real date.
+
+    Plain integer arithmetic: the month must be 1 to 12 and the day must fit the
+    month (``last_day`` handles leap years), so no text is formatted or parsed.
+    """
+    shaped = (c >= 10_000_000) & (c <= 99_999_999)
+    year = F.floor(c / 10_000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    first = F.when(shaped & (month >= 1) & (month <= 12), F.make_date(year, month, F.lit(1)))
+    fits = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(fits, F.date_add(first, day - 1))
+
+
 def parse_int_date(c: Column, strict: bool = False) -> Column:
     """Turn a ``yyyyMMdd`` integer into a date.
 
     Zero, NULL or a length other than 8 gives NULL. An 8-digit value that is not
     a real date gives NULL in lenient mode and raises in strict mode.
     """
-    s = int_date_text(c)
-    return F.to_date(s, "yyyyMMdd") if strict else F.try_to_date(s, "yyyyMMdd")
+    if strict:
+        return F.to_date(int_date_text(c), "yyyyMMdd")
+    return _calendar_date(c)
 
 
 def invalid_int_date(c: Column) -> Column:
     """True when the value has 8 characters but is not a real ``yyyyMMdd`` date."""
-    s = int_date_text(c)
-    return s.isNotNull() & F.try_to_date(s, "yyyyMMdd").isNull()
+    return int_date_text(c).isNotNull() & _calendar_date(c).isNull()
 
 
 def timestamp_to_date(c: Column) -> Column:

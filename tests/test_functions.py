@@ -104,3 +104,13 @@ def test_prefer_source(spark):
                                "a string, b string")
     assert [r[0] for r in df.select(prefer_source(F.col("a"), F.col("b"))).collect()] == \
         ["Male", "Female", "n/a"]
+
+
+def test_integer_dates_agree_with_calendar_text_parsing(spark):
+    # Every value of three whole years (leap year included) and sparse values elsewhere.
+    dense = spark.range(20110101, 20131232).select(F.col("id").cast("int").alias("c"))
+    sparse = spark.range(10_000_000, 99_999_999, 9_973).select(F.col("id").cast("int").alias("c"))
+    df = dense.union(sparse)
+    s = F.col("c").cast("string")
+    text = F.try_to_date(s, "yyyyMMdd")
+    assert df.where(~parse_int_date(F.col("c")).eqNullSafe(text)).count() == 0
