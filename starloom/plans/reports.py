@@ -809,12 +809,16 @@ def sales_rollup_country_category(fact: DataFrame, products: DataFrame,
     cats = products.select(F.col("product_key").alias("_pk_key"), "category")
     joined = left_lookup(fact, countries, F.col("customer_key") == F.col("_ck"))
     joined = left_lookup(joined, cats, F.col("product_key") == F.col("_pk_key"))
-    rolled = (joined.rollup(F.year("order_date").cast("int").alias("order_year"),
-                            "country", "category")
-                    .agg(F.grouping_id().alias("_gid"),
-                         F.sum("sales_amount").alias("total_sales"),
-                         F.sum("quantity").alias("total_quantity"),
-                         F.count_distinct("order_number").alias("orders")))
+    # Lines are summed per (year, country, category, order) first, so the rollup's
+    # row expansion and its distinct order count work on order-level rows.
+    per_order = (joined.groupBy(F.year("order_date").cast("int").alias("order_year"),
+                                "country", "category", "order_number")
+                       .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
+    rolled = (per_order.rollup("order_year", "country", "category")
+                       .agg(F.grouping_id().alias("_gid"),
+                            F.sum("s").alias("total_sales"),
+                            F.sum("q").alias("total_quantity"),
+                            F.count_distinct("order_number").alias("orders")))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
               .when(F.col("_gid") == 3, 2).otherwise(3))
     return rolled.select(level.cast("int").alias("grouping_level"), "order_year", "country",
