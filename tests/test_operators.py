@@ -76,7 +76,7 @@ def _global_numbers(df, order):
             df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.one_of(st.none(), st.integers(0, 5))),
                 min_size=0, max_size=60),
        st.integers(1, 7))
@@ -86,9 +86,12 @@ def test_surrogate_keys_match_global_row_number(spark, rows, parts):
     keyed = surrogate_keys(df, order, "k", num_partitions=parts).collect()
     assert sorted(r.k for r in keyed) == list(range(1, len(rows) + 1))
     # identical rows are interchangeable: compare the multiset of (row, key) per row value
-    expected = sorted((r.a, r.b, r.n) for r in df.withColumn(
-        "n", F.row_number().over(Window.orderBy(*order))).collect())
-    got = sorted((r.a, r.b, r.k) for r in keyed)
+    def key(t):
+        return t[0], t[1] is not None, t[1] or 0, t[2]
+
+    expected = sorted(((r.a, r.b, r.n) for r in df.withColumn(
+        "n", F.row_number().over(Window.orderBy(*order))).collect()), key=key)
+    got = sorted(((r.a, r.b, r.k) for r in keyed), key=key)
     assert got == expected
 
 
