@@ -33,7 +33,6 @@ CUSTOMER_LAYOUT = (
     ("cst_lastname", "string"), ("cst_material_status", "string"), ("cst_gndr", "string"),
     ("cst_create_date", "date"))
 
-LAYOUTS = {"sales": SALES_LAYOUT, "customers": CUSTOMER_LAYOUT}
 
 _INTEGER = r"^-?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -197,10 +196,6 @@ def late_extract_lines(parsed_sales: DataFrame, max_delay_days: int = 30) -> Dat
     return late.where(F.col("days_late") > max_delay_days)
 
 
-def extract_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_extract_lines(spark, source_dir)
-
-
 def ingest_sales_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_sales_csv(read_extract_lines(spark, source_dir))
 

@@ -10,8 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.functions import compare_key
-from starloom.operators.dedup import distinct_by, latest_per_key
-from starloom.operators.history import validity_end
+from starloom.operators.dedup import distinct_by
 from starloom.operators.keys import surrogate_keys
 from starloom.plans import silver
 
