@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import gold, silver
-from starloom.schemas import SOURCE_TABLES
+from starloom.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
+from starloom.sources.csv import read_csv_source
 from starloom.sources.raw import read_source
 from starloom.sources.warehouse import TableLoad, Warehouse, new_run_id, warehouse_root
 
@@ -45,13 +46,39 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+SOURCE_READERS = {"parquet": read_source, "csv": read_csv_source}
+
+# Tables of each layer, for naming them in the session catalog.
+LAYER_TABLES = {"bronze": list(SOURCE_TABLES), "silver": list(SOURCE_TABLES),
+                "gold": list(GOLD_TABLES)}
+
+
+def create_layers(wh: Warehouse, reset: bool = False, prefix: str = "") -> list[str]:
+    """Create the three layers as catalog databases; with ``reset`` every table is
+    replaced by an empty one of its schema (earlier versions stay on disk).
+    Returns the tables registered in the catalog."""
+    if reset:
+        schemas = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+        for layer, names in LAYER_TABLES.items():
+            for name in names:
+                wh.define(layer, name, schemas[layer][name])
+    for layer in LAYER_TABLES:
+        wh.create_database(f"{prefix}{layer}")
+    return wh.register(LAYER_TABLES, prefix)
+
+
 def run_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str,
-               audit: list[tuple]) -> list[tuple[str, int]]:
-    """Replace the six bronze tables by copies of the raw sources, in order; stop at a failure."""
+               audit: list[tuple], source_format: str = "parquet") -> list[tuple[str, int]]:
+    """Replace the six bronze tables by copies of the raw sources, in order; stop at a failure.
+
+    ``source_format`` is ``parquet`` (``<dir>/<table>.parquet``) or ``csv``
+    (``<dir>/<table>.csv`` extracts with a header line, bound by position).
+    """
+    reader = SOURCE_READERS[source_format]
     loaded = []
     for name in SOURCE_TABLES:
         with TableLoad(run_id, "bronze", name, audit) as load:
-            load.rows = wh.replace("bronze", name, read_source(spark, source_dir, name), run_id)
+            load.rows = wh.replace("bronze", name, reader(spark, source_dir, name), run_id)
         loaded.append((name, load.rows))
     return loaded
 
@@ -107,9 +134,11 @@ def _audited(wh: Warehouse, body):
         wh.append_audit(audit)
 
 
-def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
+def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse,
+                source_format: str = "parquet") -> DataFrame:
     """Refresh the six bronze tables; rows (table_name, rows_loaded)."""
-    _, loaded = _audited(wh, lambda run_id, audit: run_bronze(spark, source_dir, wh, run_id, audit))
+    _, loaded = _audited(wh, lambda run_id, audit: run_bronze(spark, source_dir, wh, run_id,
+                                                              audit, source_format))
     return _report(spark, loaded, "table_name string, rows_loaded bigint")
 
 
@@ -135,7 +164,7 @@ def load_audit_log(spark: SparkSession, source_dir: str, wh: Warehouse, as_of=No
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse,
-                      as_of=None) -> DataFrame:
+                      as_of=None, source_format: str = "parquet") -> DataFrame:
     """Full refresh: raw sources to bronze, silver and the stored star schema.
 
     Returns one row per table written: (layer, table_name, rows).
@@ -143,7 +172,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse,
     as_of = silver.resolve_as_of(as_of)
 
     def body(run_id, audit):
-        out = [("bronze", n, r) for n, r in run_bronze(spark, source_dir, wh, run_id, audit)]
+        out = [("bronze", n, r) for n, r in run_bronze(spark, source_dir, wh, run_id, audit,
+                                                       source_format)]
         out += [("silver", n, r) for n, r in run_silver(wh, as_of, run_id, audit)]
         out += [("gold", n, r) for n, r in run_gold(wh, run_id, audit)]
         return out

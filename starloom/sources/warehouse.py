@@ -93,10 +93,7 @@ class Warehouse:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The newest committed version of a table."""
-        commit = self.current(layer, table)
-        if commit is None:
-            raise TableMissing(f"{layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.table_dir(layer, table)}/v={commit['version']}")
+        return self.spark.read.parquet(self.path(layer, table))
 
     def replace(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
         """Write ``df`` as the new content of a table and commit it; returns rows written.
@@ -113,6 +110,43 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         return rows
 
+    def path(self, layer: str, table: str) -> str:
+        """Folder of the newest committed version of a table."""
+        commit = self.current(layer, table)
+        if commit is None:
+            raise TableMissing(f"{layer}.{table} has no committed version under {self.root}")
+        return f"{self.table_dir(layer, table)}/v={commit['version']}"
+
+    def define(self, layer: str, table: str, schema: T.StructType, run_id: str = "") -> int:
+        """Replace a table by an empty one of ``schema``; earlier versions stay on disk."""
+        return self.replace(layer, table, self.spark.createDataFrame([], schema), run_id)
+
+    def register(self, tables: dict[str, list[str]], prefix: str = "") -> list[str]:
+        """Name stored tables in the session catalog as ``<prefix><layer>.<table>``.
+
+        Each layer becomes a database and each table an external Parquet table over
+        its newest committed version, so it can be queried with SQL. Re-registering
+        points the name at the newest version; dropping an external table removes
+        only the catalog entry, never the files. Returns the names registered.
+        """
+        names = []
+        for layer, layer_tables in tables.items():
+            db = f"{prefix}{layer}"
+            self.create_database(db)
+            for table in layer_tables:
+                if not self.exists(layer, table):
+                    continue
+                name = f"`{db}`.`{table}`"
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                self.spark.catalog.createTable(f"{db}.{table}", path=self.path(layer, table),
+                                               source="parquet")
+                names.append(f"{db}.{table}")
+        return names
+
+    def create_database(self, db: str) -> None:
+        """A catalog database whose folder lives inside the store root."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
+
     def committed_keys(self, layer: str, table: str) -> set[str]:
         """Batch keys already appended to an append-only table."""
         log = self._log(layer, table)
