@@ -1,33 +1,68 @@
-"""Version history operators."""
+"""Ordered groups: position in group and neighbouring values, safe for hot keys.
+
+Version histories need each row's position in its group and the values of the
+rows just before and after it. A window partitioned by the group key does that,
+but puts a whole group in one task. ``sequence_in_groups`` therefore checks the
+largest group first (one partially aggregated count): when it is within a bound
+the window is used; otherwise every row gets its global position in the
+(group, order) ordering from the distributed surrogate-key operator, and
+neighbours are found by equi-joins on that unique position, so even a group
+holding a third of all rows is spread over many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import surrogate_keys
 
-def validity_end(keys: Sequence[str | Column], start: Column,
-                 tie_breakers: Sequence[Column] = ()) -> Column:
-    """End of each version: the day before the next version's start; NULL for the last.
+# Largest group, in rows, that is ordered by a window in one task.
+MAX_WINDOW_GROUP = 1_000_000
 
-    Versions are grouped by ``keys`` and ordered by ``start`` then ``tie_breakers``.
-    A version sharing its start with the next one ends the day before it starts.
-    """
-    w = Window.partitionBy(*keys).orderBy(start, *tie_breakers)
-    return F.date_sub(F.lead(start).over(w).cast("date"), 1)
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (0 for an empty frame)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
 
 
-def version_number(keys: Sequence[str | Column], start: Column,
-                   tie_breakers: Sequence[Column] = ()) -> Column:
-    """1-based position of a version in its history."""
-    w = Window.partitionBy(*keys).orderBy(start, *tie_breakers)
-    return F.row_number().over(w)
+def _same_group(keys, left_prefix: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left_prefix}{k}").eqNullSafe(F.col(k))
+    return cond
 
 
-def previous_value(keys: Sequence[str | Column], start: Column, value: Column,
-                   tie_breakers: Sequence[Column] = ()) -> Column:
-    """Value of the preceding version; NULL for the first."""
-    w = Window.partitionBy(*keys).orderBy(start, *tie_breakers)
-    return F.lag(value).over(w)
+def sequence_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                       values: Sequence[str] = (),
+                       max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
+    """Add ``_seq`` (1-based position in the group) and ``_prev_<v>`` / ``_next_<v>``.
+
+    ``order`` orders rows within a group; rows it does not tell apart are
+    interchangeable. Previous and next values are NULL at the ends of a group.
+    """
+    keys, values = list(keys), list(values)
+    if largest_group(df, keys) <= max_window_group:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select(
+            "*", F.row_number().over(w).alias("_seq"),
+            *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values],
+            *[F.lead(v).over(w).alias(f"_next_{v}") for v in values])
+
+    key_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered = surrogate_keys(df, key_order, "_g")
+    firsts = numbered.groupBy(*[F.col(k).alias(f"_f_{k}") for k in keys]) \
+                     .agg(F.min("_g").alias("_g0"))
+    out = numbered.join(firsts, _same_group(keys, "_f_"), "left")
+    for side, step in (("prev", -1), ("next", 1)):
+        nb = numbered.select(F.col("_g").alias(f"_{side}_g"),
+                             *[F.col(k).alias(f"_{side}_k_{k}") for k in keys],
+                             *[F.col(v).alias(f"_{side}_{v}") for v in values])
+        cond = (F.col(f"_{side}_g") == F.col("_g") + step) & _same_group(keys, f"_{side}_k_")
+        out = out.join(nb, cond, "left")
+    return out.select(
+        *df.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias("_seq"),
+        *[F.col(f"_prev_{v}") for v in values], *[F.col(f"_next_{v}") for v in values])

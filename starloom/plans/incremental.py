@@ -16,11 +16,12 @@ customer id, so no customer's candidates pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.dedup import latest_per_key
+from starloom.operators.history import sequence_in_groups
 from starloom.operators.keys import surrogate_keys
 from starloom.plans import gold, silver
 from starloom.schemas import BRONZE, SILVER
@@ -278,8 +279,8 @@ _CUSTOMER_NATURAL_KEY = ("customer_id", "country", "birth_date", "gender")
 
 def _ordinal_within(df: DataFrame, keys) -> DataFrame:
     """Number identical natural keys 1..k so repeated dimension rows pair one to one."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in df.columns if c not in keys])
-    return df.withColumn("_ord", F.row_number().over(w))
+    order = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+    return sequence_in_groups(df, keys, order).withColumnRenamed("_seq", "_ord")
 
 
 def refresh_customer_dimension(old_dim: DataFrame, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import calendar_months, compare_key, completed_years, month_start
-from starloom.operators.history import previous_value, version_number
+from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
 from starloom.plans.gold import StarSchema
 
@@ -273,15 +273,16 @@ GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 def product_cost_history(products: DataFrame) -> DataFrame:
     """Cost change between consecutive versions of each product."""
-    keys = [F.col("cat_id"), F.col("prd_key")]
     # Exact repeats share start and id; the rebuilt end date orders them the way the
     # validity rule did (earlier copies end the day before they start).
-    start, tie = F.col("prd_start_dt"), [F.col("prd_id"), F.col("prd_end_dt").asc_nulls_last()]
-    out = products.select(
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
+             F.col("prd_end_dt").asc_nulls_last(), F.col("prd_cost").asc_nulls_first(),
+             F.col("prd_nm").asc_nulls_first(), F.col("prd_line").asc_nulls_first()]
+    ordered = sequence_in_groups(products, ["cat_id", "prd_key"], order, values=["prd_cost"])
+    return ordered.select(
         "prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_end_dt", "prd_cost",
-        version_number(keys, start, tie).cast("int").alias("version"),
-        previous_value(keys, start, F.col("prd_cost"), tie).alias("previous_cost"))
-    return out.withColumn("cost_change", F.col("prd_cost") - F.col("previous_cost"))
+        F.col("_seq").alias("version"), F.col("_prev_prd_cost").alias("previous_cost"),
+        (F.col("prd_cost") - F.col("_prev_prd_cost")).alias("cost_change"))
 
 
 PRODUCT_COST_HISTORY_SQL = """
