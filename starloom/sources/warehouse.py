@@ -70,6 +70,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        # Commits made through this instance; a later read of the same table needs no
+        # log scan. Commits by other writers are seen through the log.
+        self._own: dict[tuple[str, str], dict] = {}
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -82,6 +85,8 @@ class Warehouse:
 
     def current(self, layer: str, table: str) -> dict | None:
         """The newest commit of a table (version, rows, run_id, committed_at), or None."""
+        if (layer, table) in self._own:
+            return self._own[(layer, table)]
         log = self._log(layer, table)
         if log is None:
             return None
@@ -105,9 +110,10 @@ class Warehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
         rows = int(obs.get["rows"])
-        commit = self.spark.createDataFrame(
-            [(version, rows, run_id, dt.datetime.now(dt.timezone.utc).isoformat())], _LOG_SCHEMA)
+        entry = (version, rows, run_id, dt.datetime.now(dt.timezone.utc).isoformat())
+        commit = self.spark.createDataFrame([entry], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
+        self._own[(layer, table)] = dict(zip(_LOG_SCHEMA.fieldNames(), entry))
         return rows
 
     def path(self, layer: str, table: str) -> str:
