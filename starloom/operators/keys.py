@@ -31,8 +31,11 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
     """Add column ``name`` numbering the rows 1..N in ``order``; the result is checkpointed."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (df.repartitionByRange(n, *order)
+    # Without an explicit count, adaptive execution merges adjacent range partitions
+    # of a small input; merged ranges stay in order, so the offsets remain valid.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else \
+        df.repartitionByRange(*order)
+    positioned = (ranged
                     .sortWithinPartitions(*order)
                     .withColumn("_pos", F.monotonically_increasing_id())
                     .checkpoint(eager=True))

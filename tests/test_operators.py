@@ -136,3 +136,12 @@ def test_sequence_in_groups_splits_a_hot_key(spark):
     assert window_rows == spread_rows
     hot = [r for r in spread_rows if r[0] == "HOT"]
     assert sorted(r[3] for r in hot) == list(range(1, 3001))
+
+
+def test_surrogate_keys_when_adaptive_execution_merges_ranges(spark):
+    df = spark.range(5000).select(((F.col("id") * 7919) % 1013).alias("a"), F.col("id"))
+    order = [F.col("a").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    keyed = {(r.a, r.id): r.k for r in surrogate_keys(df, order, "k").collect()}
+    expected = {(r.a, r.id): r.n for r in df.withColumn(
+        "n", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert keyed == expected
