@@ -32,7 +32,7 @@ from starloom.sources.warehouse import TableLoad, Warehouse, new_run_id
 SALES_INCREMENTS = "crm_sales_increments"
 CUSTOMER_STATE = "customer_candidates"
 CUSTOMER_MERGES = "customer_merges"
-QUARANTINE = "quarantine_lines"
+QUARANTINE = "quarantine_increments"
 
 INCREMENTAL_SALES_SCHEMA = T.StructType(
     list(SILVER["crm_sales_details"].fields) + [T.StructField("source_file", T.StringType())])

@@ -196,16 +196,64 @@ def late_extract_lines(parsed_sales: DataFrame, max_delay_days: int = 30) -> Dat
     return late.where(F.col("days_late") > max_delay_days)
 
 
-def ingest_sales_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_sales_csv(read_extract_lines(spark, source_dir))
+EXTRACT_TABLES = {"sales": "extract_sales_lines", "customers": "extract_customer_lines"}
+QUARANTINE_TABLE = "quarantine_lines"
 
 
-def ingest_customer_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_customer_csv(read_extract_lines(spark, source_dir))
+def store_extract_lines(wh, lines: DataFrame, kind: str) -> DataFrame:
+    """Write the typed rows of one extract kind and the quarantine beside the bronze tables.
 
-
-def quarantine_malformed_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_malformed_lines(read_extract_lines(spark, source_dir))
+    Both tables are replaced through the versioned store (the content follows from
+    the lines, so a rerun writes the same rows); one load-audit row is appended per
+    table. Returns the stored typed rows.
+    """
+    from starloom.sources.warehouse import TableLoad, new_run_id
+    parse = ingest_sales_csv if kind == "sales" else ingest_customer_csv
+    run_id, audit = new_run_id(), []
+    try:
+        with TableLoad(run_id, "bronze", EXTRACT_TABLES[kind], audit) as load:
+            load.rows = wh.replace("bronze", EXTRACT_TABLES[kind], parse(lines), run_id)
+        with TableLoad(run_id, "bronze", QUARANTINE_TABLE, audit) as load:
+            load.rows = wh.replace("bronze", QUARANTINE_TABLE,
+                                   quarantine_malformed_lines(lines), run_id)
+    finally:
+        wh.append_audit(audit)
+    return wh.read("bronze", EXTRACT_TABLES[kind])
+
+
+def _store(spark: SparkSession, source_dir: str, warehouse: str | None):
+    from starloom.plans.refresh import warehouse_for
+    return warehouse_for(spark, source_dir, warehouse)
+
+
+def ingest_sales_csv_job(spark: SparkSession, source_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    """Parse the sales extract files into typed bronze rows; malformed lines to quarantine."""
+    return store_extract_lines(_store(spark, source_dir, warehouse),
+                               read_extract_lines(spark, source_dir), "sales")
+
+
+def ingest_customer_csv_job(spark: SparkSession, source_dir: str,
+                            warehouse: str | None = None) -> DataFrame:
+    """Parse the customer extract files into typed bronze rows; malformed lines to quarantine."""
+    return store_extract_lines(_store(spark, source_dir, warehouse),
+                               read_extract_lines(spark, source_dir), "customers")
+
+
+def quarantine_malformed_lines_job(spark: SparkSession, source_dir: str,
+                                   warehouse: str | None = None) -> DataFrame:
+    """List malformed extract lines with reasons and keep them beside the bronze tables."""
+    wh = _store(spark, source_dir, warehouse)
+    from starloom.sources.warehouse import TableLoad, new_run_id
+    run_id, audit = new_run_id(), []
+    try:
+        with TableLoad(run_id, "bronze", QUARANTINE_TABLE, audit) as load:
+            load.rows = wh.replace("bronze", QUARANTINE_TABLE,
+                                   quarantine_malformed_lines(read_extract_lines(spark, source_dir)),
+                                   run_id)
+    finally:
+        wh.append_audit(audit)
+    return wh.read("bronze", QUARANTINE_TABLE)
 
 
 def extract_file_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ JOBS = [silver.clean_sales_job, silver.clean_customers_job, silver.clean_product
         reports.customer_report_job, reports.sales_rollup_country_category_job,
         reports.cohort_retention_job, reports.product_pairs_in_orders_job,
         quality.source_profile_job, quality.repair_impact_report_job,
-        extracts.ingest_sales_csv_job, extracts.extract_file_audit_job,
+        extracts.extract_file_audit_job,
         incremental.late_extract_lines_job]
 
 
