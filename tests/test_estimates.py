@@ -97,3 +97,25 @@ def test_incremental_gold_refresh_keeps_keys_and_adds_each_file_once(spark, data
     again = {r.table_name: r for r in incremental.refresh_gold_incrementally(wh).collect()}
     assert again["fact_sales"].rows_added == 0
     assert again["fact_sales"].rows_after == first["fact_sales"].rows_after
+
+
+def test_customer_upsert_merging_again_changes_nothing(spark, data_dir, tmp_path):
+    small = os.path.join(data_dir, "sf0.001")
+    raw = spark.read.parquet(f"{small}/crm_cust_info.parquet")
+    lines = read_extract_lines(spark, small)
+    as_of = dt.datetime(2024, 6, 30, 8, 0, 0)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = sorted((tuple(r) for r in incremental.upsert_customer_files(wh, raw, lines, as_of)
+                    .collect()), key=str)
+    # a fresh store instance sees the recorded merges and skips every file
+    again = incremental.upsert_customer_files(Warehouse(spark, str(tmp_path / "wh")), raw,
+                                              lines, as_of)
+    assert sorted((tuple(r) for r in again.collect()), key=str) == first
+    # merging each file on its own into a new store gives the same table
+    names = incremental.files_in_order(lines, "cust_info_", skip_resends=False)
+    other = Warehouse(spark, str(tmp_path / "one_by_one"))
+    for name in names:
+        incremental.upsert_customer_files(other, raw, lines.where(F.col("file_name") == name),
+                                          as_of)
+    assert sorted((tuple(r) for r in other.read("silver", "crm_cust_info").collect()),
+                  key=str) == first
