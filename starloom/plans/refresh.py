@@ -19,7 +19,9 @@ from starloom.plans import gold, silver
 from starloom.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
 from starloom.sources.csv import read_csv_source
 from starloom.sources.raw import read_source
-from starloom.sources.warehouse import TableLoad, Warehouse, new_run_id, warehouse_root
+from starloom.sources.warehouse import (
+    Warehouse, new_run_id, replace_in_order, warehouse_root,
+)
 
 GOLD_TABLES = ("dim_customer", "dim_products", "fact_sales")
 
@@ -75,12 +77,8 @@ def run_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str,
     (``<dir>/<table>.csv`` extracts with a header line, bound by position).
     """
     reader = SOURCE_READERS[source_format]
-    loaded = []
-    for name in SOURCE_TABLES:
-        with TableLoad(run_id, "bronze", name, audit) as load:
-            load.rows = wh.replace("bronze", name, reader(spark, source_dir, name), run_id)
-        loaded.append((name, load.rows))
-    return loaded
+    builds = {name: (lambda n=name: reader(spark, source_dir, n)) for name in SOURCE_TABLES}
+    return replace_in_order(wh, "bronze", builds, run_id, audit)
 
 
 def check_strict_dates(bronze_sales: DataFrame) -> None:
@@ -95,15 +93,14 @@ def check_strict_dates(bronze_sales: DataFrame) -> None:
 def run_silver(wh: Warehouse, as_of, run_id: str, audit: list[tuple],
                strict_dates: bool = False) -> list[tuple[str, int]]:
     """Replace the six silver tables from bronze, all stamped with one load time."""
-    loaded = []
-    for name, step in silver.SILVER_STEPS.items():
-        with TableLoad(run_id, "silver", name, audit) as load:
-            bronze = wh.read("bronze", name)
-            if name == "crm_sales_details" and strict_dates:
-                check_strict_dates(bronze)
-            load.rows = wh.replace("silver", name, step(bronze, as_of), run_id)
-        loaded.append((name, load.rows))
-    return loaded
+    def build(name):
+        bronze = wh.read("bronze", name)
+        if name == "crm_sales_details" and strict_dates:
+            check_strict_dates(bronze)
+        return silver.SILVER_STEPS[name](bronze, as_of)
+
+    builds = {name: (lambda n=name: build(n)) for name in silver.SILVER_STEPS}
+    return replace_in_order(wh, "silver", builds, run_id, audit)
 
 
 def run_gold(wh: Warehouse, run_id: str, audit: list[tuple]) -> list[tuple[str, int]]:
@@ -117,11 +114,9 @@ def run_gold(wh: Warehouse, run_id: str, audit: list[tuple]) -> list[tuple[str,
                                               wh.read("gold", "dim_products"),
                                               wh.read("gold", "dim_customer")),
     }
-    loaded = []
-    for name in GOLD_TABLES:
-        with TableLoad(run_id, "gold", name, audit) as load:
-            load.rows = wh.replace("gold", name, builders[name](), run_id)
-        loaded.append((name, load.rows))
+    dims = {n: builders[n] for n in ("dim_customer", "dim_products")}
+    loaded = replace_in_order(wh, "gold", dims, run_id, audit)
+    loaded += replace_in_order(wh, "gold", {"fact_sales": builders["fact_sales"]}, run_id, audit)
     return loaded
 
 

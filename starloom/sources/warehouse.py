@@ -100,8 +100,8 @@ class Warehouse:
         """The newest committed version of a table."""
         return self.spark.read.parquet(self.path(layer, table))
 
-    def replace(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
-        """Write ``df`` as the new content of a table and commit it; returns rows written.
+    def stage(self, layer: str, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version; returns (version, rows).
 
         The row count is observed during the write, so the data is computed once.
         """
@@ -109,11 +109,19 @@ class Warehouse:
         obs = Observation(f"rows_{layer}_{table}_{version}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
-        rows = int(obs.get["rows"])
+        return version, int(obs.get["rows"])
+
+    def commit(self, layer: str, table: str, version: str, rows: int, run_id: str = "") -> None:
+        """Make a staged version the table's content by appending it to the commit log."""
         entry = (version, rows, run_id, dt.datetime.now(dt.timezone.utc).isoformat())
         commit = self.spark.createDataFrame([entry], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         self._own[(layer, table)] = dict(zip(_LOG_SCHEMA.fieldNames(), entry))
+
+    def replace(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
+        """Write ``df`` as the new content of a table and commit it; returns rows written."""
+        version, rows = self.stage(layer, table, df)
+        self.commit(layer, table, version, rows, run_id)
         return rows
 
     def path(self, layer: str, table: str) -> str:
@@ -205,6 +213,46 @@ class Warehouse:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
 
+def replace_in_order(wh: Warehouse, layer: str, builds: dict, run_id: str,
+                     audit: list[tuple], parallel: int = 8) -> list[tuple[str, int]]:
+    """Replace several independent tables of one layer: write concurrently, commit in order.
+
+    ``builds`` maps table name to a function returning its DataFrame. All tables are
+    written as staged versions at the same time, so small tables share the cluster;
+    the commits then follow the order of ``builds`` and stop at the first failed
+    table, which is recorded in ``audit`` and raised. Tables before it hold their new
+    content; it and the tables after it keep their previous content, because their
+    staged versions are never committed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def staged(name):
+        t0 = time.monotonic()
+        try:
+            return wh.stage(layer, name, builds[name]()), time.monotonic() - t0, None
+        except Exception as exc:
+            return None, time.monotonic() - t0, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builds)))) as pool:
+        results = dict(zip(builds, pool.map(staged, builds)))
+    done = []
+    for name in builds:
+        outcome, seconds, error = results[name]
+        if error is not None:
+            audit.append((run_id, layer, name, None, seconds, "failed", _first_line(error)))
+            raise error
+        version, rows = outcome
+        wh.commit(layer, name, version, rows, run_id)
+        audit.append((run_id, layer, name, rows, seconds, "ok", None))
+        done.append((name, rows))
+    return done
+
+
+def _first_line(exc: BaseException) -> str:
+    text = str(exc).strip()
+    return text.splitlines()[0][:1000] if text else type(exc).__name__
+
+
 class TableLoad:
     """Times one table load and records its audit row, ok or failed."""
 
@@ -222,6 +270,5 @@ class TableLoad:
             self.audit.append((self.run_id, self.layer, self.table, self.rows, seconds, "ok", None))
         else:
             self.audit.append((self.run_id, self.layer, self.table, None, seconds, "failed",
-                               str(exc).strip().splitlines()[0][:1000] if str(exc).strip()
-                               else type(exc).__name__))
+                               _first_line(exc)))
         return False
