@@ -222,13 +222,23 @@ class StarSchema:
         return self._get("dim_products_current", lambda: dim_products_current(
             self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2")))
 
+    def _prefetch(self, *names: str) -> None:
+        """Build several dimensions at once; each numbering runs its own Spark jobs."""
+        missing = [n for n in names if n not in self._cache]
+        if len(missing) > 1:
+            from concurrent.futures import ThreadPoolExecutor
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(lambda n: getattr(self, n), missing))
+
     @property
     def fact_sales(self) -> DataFrame:
+        self._prefetch("dim_products", "dim_customer")
         return self._get("fact_sales", lambda: fact_sales(
             self.clean_sales, self.dim_products, self.dim_customer))
 
     @property
     def fact_sales_current(self) -> DataFrame:
+        self._prefetch("dim_products_current", "dim_customer")
         return self._get("fact_sales_current", lambda: fact_sales_current(
             self.clean_sales, self.dim_products_current, self.dim_customer))
 
