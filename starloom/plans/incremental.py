@@ -133,14 +133,27 @@ def file_candidates(lines: DataFrame) -> DataFrame:
                          "line_no")
 
 
+def _best_per_id(candidates: DataFrame) -> DataFrame:
+    """The winning candidate per customer id (one partial aggregation)."""
+    cols = [c for c in candidates.columns if c != "cst_id"]
+    best = candidates.groupBy("cst_id").agg(F.max(
+        F.struct(_candidate_rank().alias("rank"), *[F.col(c) for c in cols])).alias("b"))
+    return best.select("cst_id", *[F.col(f"b.{c}").alias(c) for c in cols])
+
+
 def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Best candidate per customer id among the current winners and the incoming rows."""
-    both = current.unionByName(incoming)
-    best = both.groupBy("cst_id").agg(F.max(
-        F.struct(_candidate_rank().alias("rank"),
-                 *[F.col(c) for c in both.columns if c != "cst_id"])).alias("b"))
-    return best.select("cst_id", *[F.col(f"b.{c}").alias(c) for c in both.columns
-                                   if c != "cst_id"]).select(*current.columns)
+    """Best candidate per customer id among the current winners and the incoming rows.
+
+    Only customers named by the incoming rows are merged again; every other current
+    row passes through a left-anti filter against those ids (broadcast when the
+    batch is small), so a merge does not regroup the whole customer table.
+    """
+    fresh = _best_per_id(incoming.select(*current.columns))
+    ids = fresh.select("cst_id")
+    untouched = current.join(ids, "cst_id", "left_anti")
+    touched = current.join(ids, "cst_id", "left_semi")
+    merged = _best_per_id(touched.unionByName(fresh))
+    return untouched.unionByName(merged.select(*current.columns))
 
 
 def cleanse_candidates(candidates: DataFrame, as_of) -> DataFrame:
