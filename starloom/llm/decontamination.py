@@ -19,6 +19,7 @@ from functools import reduce
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,12 @@ class ItemIndex:
             yield row, self.ids[n], similarity
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    rows = (tuple(r) for r in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
+    while items := list(islice(rows, ITEMS_PER_PASS)):
+        yield ItemIndex(items)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` of each benchmark item in each document.
 
@@ -159,10 +166,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = (tuple(r) for r in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
-    passes = []
-    while items := list(islice(rows, ITEMS_PER_PASS)):
-        passes.append(_one_pass(docs, ItemIndex(items)))
+    passes = [_one_pass(docs, index) for index in _indexes(benchmark)]
     return reduce(DataFrame.union, passes or [_one_pass(docs.limit(0), ItemIndex([]))])
 
 
@@ -178,6 +182,22 @@ def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
     return docs.mapInArrow(leaks, "doc_id long, item_id long, similarity double")
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no benchmark item, with all their columns."""
+    for index in _indexes(benchmark):
+        docs = docs.filter(~_leaky(index)("text"))
+    return docs
+
+
+def _leaky(index: ItemIndex):
+    @F.pandas_udf("boolean")
+    def leaky(text: pd.Series) -> pd.Series:
+        rows = {row for row, _, _ in index.leaks(text.tolist())}
+        return pd.Series([i in rows for i in range(len(text))], dtype=bool)
+
+    return leaky
+
+
 def find_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """List all benchmark items found in any document, with their similarity."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

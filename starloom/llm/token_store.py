@@ -27,11 +27,11 @@ from starloom.llm.tokens import default_tokenizer, text_ids
 from starloom.session import checkpoint_dir
 
 END_OF_TEXT = 1
-#: The dictionary learns from this many documents, spread evenly over all.
-DICTIONARY_DOCUMENTS = 2_000
+#: The dictionary learns from this many documents, spread evenly over all, and from none
+#: longer than this many characters.
+DICTIONARY_DOCUMENTS = 1_000
+DICTIONARY_TEXT = 50_000
 DICTIONARY_BYTES = 64 * 1024
-#: Ids of one document that the dictionary learns from at most.
-DICTIONARY_IDS = 4_000
 BLOCK_BYTES = 4 * 1024 * 1024
 LEVEL = 3
 
@@ -42,12 +42,11 @@ _BLOCKS = ("part int, first_doc_id long, last_doc_id long, dictionary_hash strin
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """Train on the ids of a bounded sample; too few documents give an empty dictionary."""
-    rows = (docs.filter(F.length("text") > 0)
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 8 * DICTIONARY_IDS).alias("text"))
-            .limit(DICTIONARY_DOCUMENTS).collect())
+    rows = (docs.filter(F.length("text").between(1, DICTIONARY_TEXT))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).collect())
     ids = text_ids(tokenizer)
     width = _width(ids.vocabulary_size)
-    samples = [np.frombuffer(ids.encode(r.text), "<u4")[:DICTIONARY_IDS].astype(width).tobytes() for r in rows]
+    samples = [np.frombuffer(ids.encode(r.text), "<u4").astype(width).tobytes() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # the library refuses samples that are too few or too small
