@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.samples import sample_per_label
 from starloom.llm.tables import read_table
 from starloom.llm.tokens import default_tokenizer, text_ids
 from starloom.session import checkpoint_dir
@@ -42,11 +43,10 @@ _BLOCKS = ("part int, first_doc_id long, last_doc_id long, dictionary_hash strin
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """Train on the ids of a bounded sample; too few documents give an empty dictionary."""
-    rows = (docs.filter(F.length("text").between(1, DICTIONARY_TEXT))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).collect())
+    sample = sample_per_label(docs, docs.select("doc_id", F.lit(0).alias("label")), DICTIONARY_DOCUMENTS, DICTIONARY_TEXT)
     ids = text_ids(tokenizer)
     width = _width(ids.vocabulary_size)
-    samples = [np.frombuffer(ids.encode(r.text), "<u4").astype(width).tobytes() for r in rows]
+    samples = [np.frombuffer(ids.encode(text), "<u4").astype(width).tobytes() for text, _ in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # the library refuses samples that are too few or too small

@@ -17,14 +17,14 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: New pieces that a worker keeps before those not met since the last time go. With the
-#: words that they hold, about 200 MB.
-KEPT_PIECES = 300_000
+#: words that they hold, about 250 MB.
+KEPT_PIECES = 400_000
 #: Longer pieces are rare, so keeping them would only take memory.
 KEPT_LENGTH = 64
 
-# Printable Latin letters and marks: lower-casing them is the same everywhere, and they have
-# no composed forms.
-_LATIN = regex.compile(r"[!-~¡-ɏ]+")
+# Printable Latin letters and marks without the dotted capital I: each has one lower-case
+# letter, the same everywhere, and no composed forms.
+_LATIN = regex.compile(r"[!-~¡-įı-ɏ]+")
 _WHITE_SPACE_DROPPED = {"NFC", "Replace", "Lowercase"}
 
 
@@ -43,7 +43,9 @@ class TextIds(dict):
         self._words: dict[str, bytes] = {}
         self._model = self._tokenizer.model
         self._earlier: dict[str, bytes] = {}
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The model reads bytes written as characters; here, those of each Latin letter.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x250)}
         self._split = self._word_pattern(json.loads(self._tokenizer.to_str()))
 
     @staticmethod
@@ -82,8 +84,11 @@ class TextIds(dict):
         return ids
 
     def _new(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():
-            return self._word(piece.lower())
+        if piece.isascii():
+            if piece.isalpha():
+                return self._word(piece.lower())
+            if piece[-1:] in ".," and piece[:-1].isalpha():
+                return self._word(piece[:-1].lower()) + self._word(piece[-1])
         # "<|" may open a special token, which the library finds before it lower-cases.
         if _LATIN.fullmatch(piece) and "<|" not in piece:
             return b"".join(map(self._word, self._split.findall(piece.lower())))
@@ -92,8 +97,8 @@ class TextIds(dict):
     def _word(self, word: str) -> bytes:
         ids = self._words.get(word)
         if ids is None:
-            as_bytes = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
-            ids = np.array([t.id for t in self._model.tokenize(as_bytes)], "<u4").tobytes()
+            as_bytes = word if word.isascii() else word.translate(self._bytes)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(as_bytes)])
             if len(word) <= KEPT_LENGTH:
                 if len(self._words) >= KEPT_PIECES:
                     self._words.clear()
