@@ -24,11 +24,13 @@ from starloom.llm.samples import fold, sample_per_label
 from starloom.llm.tables import read_table
 
 #: Training documents of each label, and the longest text among them, in characters.
-DOCUMENTS_PER_LABEL = 1_000
+DOCUMENTS_PER_LABEL = 3_000
 TRAINING_TEXT = 50_000
 #: Parts that get a vector at most, and the log-likelihood ratio that they need.
 MAX_PARTS = 500
 MIN_EVIDENCE = 40.0
+#: Toxic training documents that a part must occur in.
+MIN_DOCUMENTS = 3
 DIMENSIONS = 8
 STEPS = 150
 RATE = 0.03
@@ -65,11 +67,17 @@ class ToxicityModel(dict):
         self._know({}, -np.inf)
         if not sizes[0] or not sizes[1]:
             return  # nothing to tell apart
-        of = {w: parts(w) for words, _ in counts for w in words}
         present = (Counter(), Counter())
         for words, label in counts:
-            present[label].update(set().union(*map(of.__getitem__, words)))
-        names = sorted(present[0] | present[1])
+            if label:
+                present[1].update(set().union(*map(parts, words)))
+        # Parts that mark clean texts are those that toxic ones lack: no need to look for them.
+        names = sorted(p for p, n in present[1].items() if n >= MIN_DOCUMENTS)
+        known_names = set(names)
+        of = {w: parts(w) & known_names for words, _ in counts for w in words}
+        for words, label in counts:
+            if not label:
+                present[0].update(set().union(*map(of.__getitem__, words)))
         clean, toxic = (np.array([c[x] for x in names], float) for c in present)
         evidence = _evidence(toxic, clean, sizes[1], sizes[0])
         best = np.argsort(-evidence, kind="stable")[:MAX_PARTS]
