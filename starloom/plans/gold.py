@@ -247,6 +247,16 @@ def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).dim_customer
 
 
+def dim_customer_current(customers: DataFrame) -> DataFrame:
+    """The customer dimension with one row per customer id, the one with the smallest key."""
+    return customers.join(customer_key_per_id(customers), ["customer_id", "customer_key"], "left_semi") \
+        .select(customers.columns)
+
+
+def dim_customer_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dim_customer_current(StarSchema(spark, source_dir).dim_customer)
+
+
 def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).dim_products
 

@@ -9,6 +9,7 @@ before it is raised.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 
@@ -20,7 +21,7 @@ from starloom.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
 from starloom.sources.csv import read_csv_source
 from starloom.sources.raw import read_source
 from starloom.sources.warehouse import (
-    Warehouse, new_run_id, replace_in_order, warehouse_root,
+    TableLoad, Warehouse, new_run_id, replace_in_order, warehouse_root,
 )
 
 GOLD_TABLES = ("dim_customer", "dim_products", "fact_sales")
@@ -104,20 +105,29 @@ def run_silver(wh: Warehouse, as_of, run_id: str, audit: list[tuple],
 
 
 def run_gold(wh: Warehouse, run_id: str, audit: list[tuple]) -> list[tuple[str, int]]:
-    """Store both dimensions, then the fact built from the stored dimensions."""
+    """Write both dimensions and the fact built from them, then publish all three at once.
+
+    A failure in any of them leaves the whole published star schema as it was.
+    """
     s = {n: wh.read("silver", n) for n in silver.SILVER_STEPS}
+    staged: dict[str, tuple[str, int]] = {}
+
+    def written(name: str) -> DataFrame:
+        return wh.spark.read.parquet(f"{wh.table_dir('gold', name)}/v={staged[name][0]}")
+
     builders = {
         "dim_customer": lambda: gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"],
                                                   s["erp_loc_a101"]),
         "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-        "fact_sales": lambda: gold.fact_sales(s["crm_sales_details"],
-                                              wh.read("gold", "dim_products"),
-                                              wh.read("gold", "dim_customer")),
+        "fact_sales": lambda: gold.fact_sales(s["crm_sales_details"], written("dim_products"),
+                                              written("dim_customer")),
     }
-    dims = {n: builders[n] for n in ("dim_customer", "dim_products")}
-    loaded = replace_in_order(wh, "gold", dims, run_id, audit)
-    loaded += replace_in_order(wh, "gold", {"fact_sales": builders["fact_sales"]}, run_id, audit)
-    return loaded
+    for name, build in builders.items():
+        with TableLoad(run_id, "gold", name, audit) as load:
+            staged[name] = wh.stage("gold", name, build())
+            load.rows = staged[name][1]
+    wh.commit_together("gold", staged, run_id)
+    return [(name, rows) for name, (_, rows) in staged.items()]
 
 
 def _audited(wh: Warehouse, body):
@@ -146,6 +156,33 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of=None,
     return _report(spark, loaded, "table_name string, rows_loaded bigint")
 
 
+def load_silver_strict(spark: SparkSession, wh: Warehouse, as_of=None) -> DataFrame:
+    """Refresh silver in strict date mode and report what each table holds afterwards.
+
+    An impossible date stops the load at the sales table: it and the tables after it keep
+    their earlier rows. Returns table_name, status (ok, failed or skipped), new_rows and
+    old_rows (from this load and from earlier ones) and the error.
+    """
+    as_of = silver.resolve_as_of(as_of)
+    run_id, audit = new_run_id(), []
+    try:
+        run_silver(wh, as_of, run_id, audit, strict_dates=True)
+    except Exception:
+        if not any(status == "failed" for *_, status, _ in audit):
+            raise  # not a failed table, so the report can't tell it
+    finally:
+        wh.append_audit(audit)
+    outcome = {table: (status, error) for _, _, table, _, _, status, error in audit}
+    rows = []
+    for table in silver.SILVER_STEPS:
+        status, error = outcome.get(table, ("skipped", None))
+        is_new = F.col("dwh_create_date") == silver.load_time(as_of)
+        new, total = wh.read("silver", table).agg(F.count_if(is_new), F.count("*")).first()
+        rows.append((table, status, new, total - new, error))
+    return _report(spark, rows, "table_name string, status string, new_rows bigint, "
+                                "old_rows bigint, error string")
+
+
 def load_audit_log(spark: SparkSession, source_dir: str, wh: Warehouse, as_of=None) -> DataFrame:
     """Run the bronze and silver loads under one run id; return that run's audit rows."""
     as_of = silver.resolve_as_of(as_of)
@@ -171,6 +208,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse,
                                                        source_format)]
         out += [("silver", n, r) for n, r in run_silver(wh, as_of, run_id, audit)]
         out += [("gold", n, r) for n, r in run_gold(wh, run_id, audit)]
+        wh.renew_names(LAYER_TABLES)
         return out
 
     _, written = _audited(wh, body)
@@ -203,6 +241,16 @@ def load_silver_job(spark: SparkSession, source_dir: str, warehouse: str | None
     return load_silver(spark, wh, as_of)
 
 
+def load_silver_strict_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                           as_of=None) -> DataFrame:
+    """Load silver as of the day before, then again in strict date mode, in a store of its own."""
+    wh = Warehouse(spark, f"{warehouse_for(spark, source_dir, warehouse).root}/strict")
+    as_of = silver.resolve_as_of(as_of)
+    load_bronze(spark, source_dir, wh)
+    load_silver(spark, wh, as_of - dt.timedelta(days=1))
+    return load_silver_strict(spark, wh, as_of)
+
+
 def load_audit_log_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                        as_of=None) -> DataFrame:
     return load_audit_log(spark, source_dir, warehouse_for(spark, source_dir, warehouse), as_of)

@@ -55,12 +55,12 @@ def _dated(fact: DataFrame) -> DataFrame:
 def _rank_top(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose rank by ``value`` (1 + number of strictly larger values) is at most ``k``.
 
-    The rank filter is planned as a window group limit: each partition keeps its own
-    top rows (ties included) before the single ordered exchange, so only a few rows
-    per partition are ranked globally.
+    The ``k``-th largest value comes from an ordered limit, which keeps ``k`` rows per
+    partition; only the rows at or above it are then ranked. ``value`` is never NULL.
     """
+    least = df.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value))
     w = Window.orderBy(F.col(value).desc())
-    return df.withColumn(f"{value}_rank", F.rank().over(w)).where(F.col(f"{value}_rank") <= k)
+    return df.where(F.col(value) >= least.scalar()).withColumn(f"{value}_rank", F.rank().over(w)).where(F.col(f"{value}_rank") <= k)
 
 
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -539,8 +539,7 @@ SELECT t.product_key, p.product_name, p.category, p.subcategory, p.cost, t.total
 FROM product_totals t LEFT JOIN dim_products_current p USING (product_key)"""
 
 
-def product_revenue_segments(fact: DataFrame, high_limit: int = 50_000,
-                             low_limit: int = 10_000) -> DataFrame:
+def product_revenue_segments(fact: DataFrame, high_limit: int, low_limit: int) -> DataFrame:
     """Sold products labelled High-Performer, Mid-Range or Low-Performer by total revenue."""
     if low_limit > high_limit:
         raise ValueError("low_limit must not exceed high_limit")
@@ -875,29 +874,30 @@ FROM gaps GROUP BY customer_key HAVING count(*) >= 2"""
 
 
 def monthly_sales_forecast(monthly: DataFrame, horizon: int = 3,
-                           history_months: int = 24) -> DataFrame:
+                           history_months: int | None = None) -> DataFrame:
     """Forecast the next ``horizon`` months of revenue per category from a linear trend.
 
-    ``monthly`` is the monthly revenue per category. For each category a
-    least-squares line is fitted over its last ``history_months`` months (month
-    index against revenue) from sums computed in one aggregation; a category with
-    a single month is forecast flat. Rows: category, month, forecast_revenue,
-    history_months (months used), slope_per_month.
+    ``monthly`` is the monthly revenue per category; sales without a category are a
+    category of their own. All forecasts begin after the last month with any sales.
+    For each category a least-squares line is fitted over its whole history, or over
+    the last ``history_months`` months before that, from sums computed in one
+    aggregation; a category with a single month is forecast flat. Rows: category,
+    month, forecast_revenue, history_months (months used), slope_per_month.
     """
     idx = (F.year("month") * 12 + F.month("month") - 1).cast("long")
     series = (monthly.where(F.col("revenue").isNotNull())
                      .groupBy("category", "month").agg(F.sum("revenue").alias("revenue"))
                      .select("category", idx.alias("x"), F.col("revenue").cast("double").alias("y")))
-    last = series.groupBy("category").agg(F.max("x").alias("last_x"))
-    recent = series.join(last, "category").where(F.col("x") > F.col("last_x") - history_months)
-    fit = recent.groupBy("category").agg(
+    last = series.agg(F.max("x")).scalar()
+    if history_months is not None:
+        series = series.where(F.col("x") > last - history_months)
+    fit = series.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("x").alias("last_x"))
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
              .otherwise(F.lit(0.0))
-    fit = fit.select("category", "n", "last_x", slope.alias("slope"),
+    fit = fit.select("category", "n", last.alias("last_x"), slope.alias("slope"),
                      (F.col("sy") / F.col("n")).alias("mean_y"),
                      (F.col("sx") / F.col("n")).alias("mean_x"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
@@ -910,8 +910,40 @@ def monthly_sales_forecast(monthly: DataFrame, horizon: int = 3,
                         F.col("slope").alias("slope_per_month"))
 
 
+def product_margin_by_month(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per month and product, costed at the version in force.
+
+    ``sales`` and ``versions`` are cleansed sales lines and product versions. Sales are summed
+    per product and day before they meet the versions, so a popular product sends few rows.
+    Sales whose product has no version on the order date count as ``uncosted_revenue``.
+    """
+    daily = (sales.where(F.col("sls_order_dt").isNotNull())
+                  .groupBy(compare_key(F.col("sls_prd_key")).alias("product_number"), "sls_order_dt")
+                  .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("revenue"),
+                       F.coalesce(F.sum("sls_quantity"), F.lit(0)).alias("units")))
+    spans = versions.select(compare_key(F.col("prd_key")).alias("_key"),
+                            "prd_start_dt", "prd_end_dt", "prd_id", "prd_cost")
+    in_force = ((F.col("product_number") == F.col("_key")) & (F.col("prd_start_dt") <= F.col("sls_order_dt"))
+                & (F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt"))))
+    version = F.when(F.col("_key").isNotNull(), F.struct("prd_start_dt", "prd_id", "prd_cost"))
+    costed = (daily.join(spans, in_force, "left")
+                   .groupBy("product_number", "sls_order_dt", "revenue", "units")
+                   .agg(F.max(version).alias("version")))
+    uncosted = F.when(F.col("version").isNull(), F.col("revenue")).otherwise(F.lit(0))
+    cost = F.coalesce(F.col("units") * F.col("version.prd_cost"), F.lit(0))
+    return (costed.groupBy(month_start(F.col("sls_order_dt")).alias("month"), "product_number")
+                  .agg(F.sum("revenue").alias("revenue"), F.sum(uncosted).alias("uncosted_revenue"),
+                       F.sum(cost).cast("long").alias("cost"))
+                  .withColumn("margin", F.col("revenue") - F.col("uncosted_revenue") - F.col("cost")))
+
+
 # Jobs over the raw tables under ``source_dir``.
 
+def product_margin_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = StarSchema(spark, source_dir)
+    return product_margin_by_month(star.clean_sales, star.silver("crm_prd_info"))
+
+
 def top_products_by_revenue_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     star = StarSchema(spark, source_dir)
     return top_products_by_revenue(star.fact_sales_current, star.dim_products_current, k)

@@ -43,15 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024,
-                max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of Parquet input.
 
     Scan splits and shuffle partitions are sized to about ``target_partition_bytes``
     so each task's data fits executor memory; adaptive execution then merges shuffle
     partitions that come out smaller and splits skewed ones.
     """
-    partitions = max(1, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(1, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

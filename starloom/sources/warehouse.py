@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,6 +34,8 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.StringType()),
 ])
 
+_SHARED_LOG_SCHEMA = T.StructType([*_LOG_SCHEMA.fields, T.StructField("table", T.StringType())])
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("layer", T.StringType()),
@@ -77,6 +80,10 @@ class Warehouse:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _shared_log(self, layer: str) -> str:
+        """Commits that cover several tables of a layer at once."""
+        return f"{self.root}/{layer}/_shared_log"
+
     def _log(self, layer: str, table: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.table_dir(layer, table)}/_log")
@@ -87,12 +94,19 @@ class Warehouse:
         """The newest commit of a table (version, rows, run_id, committed_at), or None."""
         if (layer, table) in self._own:
             return self._own[(layer, table)]
-        log = self._log(layer, table)
-        if log is None:
+        logs = [log for log in (self._log(layer, table), self._shared_commits(layer, table)) if log is not None]
+        if not logs:
             return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        rows = reduce(DataFrame.union, logs).orderBy(F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
+    def _shared_commits(self, layer: str, table: str) -> DataFrame | None:
+        try:
+            log = self.spark.read.schema(_SHARED_LOG_SCHEMA).json(self._shared_log(layer))
+        except AnalysisException:
+            return None
+        return log.where(F.col("table") == table).drop("table")
+
     def exists(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
 
@@ -118,6 +132,19 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         self._own[(layer, table)] = dict(zip(_LOG_SCHEMA.fieldNames(), entry))
 
+    def commit_together(self, layer: str, staged: dict[str, tuple[str, int]], run_id: str = "") -> None:
+        """Make staged versions of several tables their content with one commit.
+
+        ``staged`` maps each table to its version and rows. All entries are in one file of
+        the layer's shared log, so readers see either all of the new versions or none.
+        """
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        entries = [(version, rows, run_id, now, table) for table, (version, rows) in staged.items()]
+        self.spark.createDataFrame(entries, _SHARED_LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").json(self._shared_log(layer))
+        for *entry, table in entries:
+            self._own[(layer, table)] = dict(zip(_LOG_SCHEMA.fieldNames(), entry))
+
     def replace(self, layer: str, table: str, df: DataFrame, run_id: str = "") -> int:
         """Write ``df`` as the new content of a table and commit it; returns rows written."""
         version, rows = self.stage(layer, table, df)
@@ -157,6 +184,15 @@ class Warehouse:
                 names.append(f"{db}.{table}")
         return names
 
+    def renew_names(self, tables: dict[str, list[str]]) -> None:
+        """Point the catalog names that ``register`` gave, if any, at the newest versions."""
+        for db in self.spark.catalog.listDatabases():
+            if f"{self.root}/_catalog/" not in f"{db.locationUri}/":
+                continue
+            for layer, layer_tables in tables.items():
+                if db.name.endswith(layer.lower()):
+                    self.register({layer: layer_tables}, db.name.removesuffix(layer.lower()))
+
     def create_database(self, db: str) -> None:
         """A catalog database whose folder lives inside the store root."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
@@ -239,7 +275,7 @@ def replace_in_order(wh: Warehouse, layer: str, builds: dict, run_id: str,
     for name in builds:
         outcome, seconds, error = results[name]
         if error is not None:
-            audit.append((run_id, layer, name, None, seconds, "failed", _first_line(error)))
+            audit.append((run_id, layer, name, None, seconds, "failed", _message(error)))
             raise error
         version, rows = outcome
         wh.commit(layer, name, version, rows, run_id)
@@ -248,9 +284,8 @@ def replace_in_order(wh: Warehouse, layer: str, builds: dict, run_id: str,
     return done
 
 
-def _first_line(exc: BaseException) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:1000] if text else type(exc).__name__
+def _message(exc: BaseException) -> str:
+    return str(exc).strip() or type(exc).__name__
 
 
 class TableLoad:
@@ -270,5 +305,5 @@ class TableLoad:
             self.audit.append((self.run_id, self.layer, self.table, self.rows, seconds, "ok", None))
         else:
             self.audit.append((self.run_id, self.layer, self.table, None, seconds, "failed",
-                               _first_line(exc)))
+                               _message(exc)))
         return False

@@ -62,7 +62,7 @@ def test_forecast_follows_least_squares_trend(spark):
     months = [dt.date(2013, m, 1) for m in range(1, 13)]
     revenue = [100 + 10 * i + (5 if i % 2 else -5) for i in range(12)]
     monthly = spark.createDataFrame(
-        [(m, "Bikes", r) for m, r in zip(months, revenue)] + [(dt.date(2013, 6, 1), "Gear", 40)],
+        [(m, "Bikes", r) for m, r in zip(months, revenue)] + [(dt.date(2013, 6, 1), None, 40)],
         "month date, category string, revenue bigint")
     out = {(r.category, r.month): r for r in reports.monthly_sales_forecast(monthly, 2).collect()}
     slope, intercept = np.polyfit(np.arange(12), np.array(revenue, float), 1)
@@ -70,7 +70,9 @@ def test_forecast_follows_least_squares_trend(spark):
         row = out[("Bikes", month)]
         assert abs(row.forecast_revenue - (intercept + slope * h)) < 1e-6
         assert row.history_months == 12
-    assert out[("Gear", dt.date(2013, 7, 1))].forecast_revenue == 40
+    # Sales without a category are forecast too, from the last month of all sales on.
+    assert {m: r.forecast_revenue for (c, m), r in out.items() if c is None} == {
+        dt.date(2014, 1, 1): 40, dt.date(2014, 2, 1): 40}
 
 
 def test_incremental_gold_refresh_keeps_keys_and_adds_each_file_once(spark, data_dir, tmp_path):
