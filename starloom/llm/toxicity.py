@@ -12,6 +12,7 @@ down the average of a long text.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 
@@ -24,7 +25,7 @@ from starloom.llm.samples import fold, sample_per_label
 from starloom.llm.tables import read_table
 
 #: Training documents of each label, and the longest text among them, in characters.
-DOCUMENTS_PER_LABEL = 3_000
+DOCUMENTS_PER_LABEL = 2_000
 TRAINING_TEXT = 50_000
 #: Parts that get a vector at most, and the log-likelihood ratio that they need.
 MAX_PARTS = 500
@@ -46,6 +47,10 @@ def parts(word: str) -> set[str]:
     return {marked, *(marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1))}
 
 
+def _words(text: str) -> Counter[str]:
+    return Counter(_WORD.findall(text.lower()))
+
+
 def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """How much better two rates explain the counts than one does, as twice a log likelihood."""
     def likelihood(k, n, rate):
@@ -62,37 +67,33 @@ class ToxicityModel(dict):
 
     def __init__(self, texts: list[tuple[str, int]]):
         super().__init__()
-        counts = [(Counter(_WORD.findall(t.lower())), int(label)) for t, label in texts]
-        sizes = Counter(label for _, label in counts)
+        sizes = Counter(int(label) for _, label in texts)
         self._know({}, -np.inf)
         if not sizes[0] or not sizes[1]:
             return  # nothing to tell apart
-        present = (Counter(), Counter())
-        for words, label in counts:
-            if label:
-                present[1].update(set().union(*map(parts, words)))
+        # Texts are split anew in each pass: kept apart, their words would take far more memory.
+        toxic_parts = Counter(p for text, label in texts if label for p in set().union(*map(parts, _words(text))))
         # Parts that mark clean texts are those that toxic ones lack: no need to look for them.
-        names = sorted(p for p, n in present[1].items() if n >= MIN_DOCUMENTS)
-        known_names = set(names)
-        of = {w: parts(w) & known_names for words, _ in counts for w in words}
-        for words, label in counts:
-            if not label:
-                present[0].update(set().union(*map(of.__getitem__, words)))
+        names = sorted(p for p, n in toxic_parts.items() if n >= MIN_DOCUMENTS)
+        candidates = set(names)
+        common = functools.lru_cache(maxsize=KEPT_WORDS // 4)(lambda word: tuple(parts(word) & candidates))
+        clean_parts = Counter(p for text, label in texts if not label for p in set().union(*map(common, _words(text))))
+        present = clean_parts, toxic_parts
         clean, toxic = (np.array([c[x] for x in names], float) for c in present)
         evidence = _evidence(toxic, clean, sizes[1], sizes[0])
         best = np.argsort(-evidence, kind="stable")[:MAX_PARTS]
         index = {names[i]: n for n, i in enumerate(best) if evidence[i] >= MIN_EVIDENCE}
-        features = np.zeros((len(counts), len(index)))
-        for row, (words, _) in zip(features, counts, strict=True):
+        features = np.zeros((len(texts), len(index)))
+        for row, (text, _) in zip(features, texts, strict=True):
             known = 0
-            for word, times in words.items():
-                if own := [index[p] for p in of[word] if p in index]:
+            for word, times in _words(text).items():
+                if own := [index[p] for p in common(word) if p in index]:
                     row[own] += times / len(own)
                     known += times
             row /= max(1, known)
         if not index:
             return
-        weights, bias = _train(features, np.array([label for _, label in counts]))
+        weights, bias = _train(features, np.array([int(label) for _, label in texts]))
         self._know(dict(zip(index, weights.tolist(), strict=True)), bias)
 
     def _know(self, weights: dict[str, float], bias: float) -> None:
