@@ -25,6 +25,7 @@ from starloom.operators.history import sequence_in_groups
 from starloom.operators.keys import surrogate_keys
 from starloom.plans import gold, silver
 from starloom.schemas import BRONZE, SILVER
+from starloom.session import checkpoint_dir
 from starloom.sources import extracts
 from starloom.sources.raw import read_extract_lines, read_source
 from starloom.sources.warehouse import TableLoad, Warehouse, new_run_id
@@ -163,34 +164,41 @@ def cleanse_candidates(candidates: DataFrame, as_of) -> DataFrame:
 
 def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFrame,
                           as_of=None) -> DataFrame:
-    """Merge every customer file not yet recorded into silver customers; returns the table."""
+    """Merge every customer file not yet recorded into silver customers; returns the table.
+
+    Merges publish the winning candidates and the customers together, under one id. If the
+    customers carry another id, a full load has replaced them since: they are built anew from
+    the raw rows and all files.
+    """
     as_of = silver.resolve_as_of(as_of)
-    if not wh.exists("silver", CUSTOMER_STATE):
-        wh.replace("silver", CUSTOMER_STATE, initial_candidates(raw_customers))
+    run_id, audit = new_run_id(), []
+    state, published = (wh.current("silver", t) for t in (CUSTOMER_STATE, "crm_cust_info"))
+    anew = not (state and published and state["run_id"] == published["run_id"])
+    base = run_id if anew else state["run_id"]
     recorded = wh.committed_keys("silver", CUSTOMER_MERGES)
     pending = [n for n in files_in_order(lines, extracts.CUSTOMER_PREFIX, skip_resends=False)
-               if n not in recorded]
-    run_id, audit = new_run_id(), []
+               if f"{base}/{n}" not in recorded]
+    if not pending and not anew:
+        return wh.read("silver", "crm_cust_info")
+    incoming = file_candidates(lines.where(F.col("file_name").isin(pending)))
     try:
-        if pending:
-            batch = lines.where(F.col("file_name").isin(pending))
-            for name in pending:
-                wh.append("bronze", QUARANTINE,
-                          extracts.quarantine_malformed_lines(
-                              lines.where(F.col("file_name") == name)), f"customers/{name}")
-            with TableLoad(run_id, "silver", "crm_cust_info", audit) as load:
-                state = merge_candidates(wh.read("silver", CUSTOMER_STATE),
-                                         file_candidates(batch))
-                wh.replace("silver", CUSTOMER_STATE, state, run_id)
-                load.rows = wh.replace("silver", "crm_cust_info",
-                                       cleanse_candidates(wh.read("silver", CUSTOMER_STATE),
-                                                          as_of), run_id)
-            for name in pending:
-                wh.append("silver", CUSTOMER_MERGES,
-                          wh.spark.createDataFrame([(name,)], _MERGE_LEDGER_SCHEMA), name)
-        elif not wh.exists("silver", "crm_cust_info"):
-            wh.replace("silver", "crm_cust_info",
-                       cleanse_candidates(wh.read("silver", CUSTOMER_STATE), as_of))
+        for name in pending:
+            wh.append("bronze", QUARANTINE,
+                      extracts.quarantine_malformed_lines(lines.where(F.col("file_name") == name)),
+                      f"customers/{name}")
+        with TableLoad(run_id, "silver", "crm_cust_info", audit) as load:
+            winners = _best_per_id(initial_candidates(raw_customers).unionByName(incoming)) if anew \
+                else merge_candidates(wh.read("silver", CUSTOMER_STATE), incoming)
+            staged = {CUSTOMER_STATE: wh.stage("silver", CUSTOMER_STATE, winners)}
+            written = wh.spark.read.parquet(
+                f"{wh.table_dir('silver', CUSTOMER_STATE)}/v={staged[CUSTOMER_STATE][0]}")
+            staged["crm_cust_info"] = wh.stage("silver", "crm_cust_info",
+                                               cleanse_candidates(written, as_of))
+            load.rows = staged["crm_cust_info"][1]
+            wh.commit_together("silver", staged, base)
+        for name in pending:
+            wh.append("silver", CUSTOMER_MERGES,
+                      wh.spark.createDataFrame([(name,)], _MERGE_LEDGER_SCHEMA), f"{base}/{name}")
     finally:
         wh.append_audit(audit)
     return wh.read("silver", "crm_cust_info")
@@ -297,25 +305,38 @@ def _ordinal_within(df: DataFrame, keys) -> DataFrame:
 
 
 def refresh_customer_dimension(old_dim: DataFrame, rows: DataFrame) -> DataFrame:
-    """Customer dimension rows with stable keys: matched rows keep their key, new rows
-    are numbered after the largest existing key in the dimension's order.
+    """Customer dimension rows with stable keys, so that stored sales keep their customer.
 
-    Attributes outside the natural key (names, marital status, create date) take
-    their new values in place.
+    A row that agrees with an old one in the natural key keeps its key. Then the other rows of a
+    customer take over that customer's other keys, as when a gender or country changed. Rows
+    left over are numbered after the largest existing key in the dimension's order. A key that
+    no row takes over stays with its old row, because stored sales may refer to it.
     """
     keys = list(_CUSTOMER_NATURAL_KEY)
-    old = _ordinal_within(old_dim.select(*keys, "customer_key"), keys)
-    new = _ordinal_within(rows, keys)
-    cond = [new[k].eqNullSafe(old[k]) for k in keys] + [new["_ord"] == old["_ord"]]
-    matched = new.join(old, cond, "left").select(new["*"], old["customer_key"])
-    kept = matched.where(F.col("customer_key").isNotNull()).drop("_ord")
-    fresh = matched.where(F.col("customer_key").isNull()).drop("_ord", "customer_key")
+    same = _with_keys(_ordinal_within(rows, keys),
+                      _ordinal_within(old_dim.select(*keys, "customer_key"), keys), keys)
+    spare = old_dim.join(same.select("customer_key"), "customer_key", "left_anti")
+    changed = same.where(F.col("customer_key").isNull()).drop("customer_key")
+    moved = _with_keys(_ordinal_within(changed, ["customer_id"]),
+                       _ordinal_within(spare.select("customer_id", "customer_key"), ["customer_id"]),
+                       ["customer_id"])
+    kept = same.unionByName(moved).where(F.col("customer_key").isNotNull())
+    left = spare.join(moved.select("customer_key"), "customer_key", "left_anti")
+    fresh = moved.where(F.col("customer_key").isNull()).drop("customer_key")
     top = old_dim.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0]
     order = [F.col(c).asc_nulls_first() for c in (*keys, "customer_number", "first_name",
                                                   "last_name", "martial_status", "create_date")]
     numbered = surrogate_keys(fresh, order, "customer_key")
     numbered = numbered.withColumn("customer_key", F.col("customer_key") + F.lit(top))
-    return kept.unionByName(numbered).select(*gold.DIM_CUSTOMER_COLUMNS)
+    return kept.unionByName(numbered).unionByName(left).select(*gold.DIM_CUSTOMER_COLUMNS)
+
+
+def _with_keys(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` with the key of the old row that shares ``keys`` and ``_ord``, if any."""
+    old = old.select("customer_key", *[F.col(k).alias(f"_old_{k}") for k in (*keys, "_ord")])
+    cond = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in (*keys, "_ord")]
+    checkpoint_dir(new.sparkSession)
+    return new.join(old, cond, "left").select(*[c for c in new.columns if c != "_ord"], "customer_key").checkpoint()
 
 
 def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
@@ -339,17 +360,17 @@ def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
         after_dim = load.rows
         products, customers = wh.read("gold", "dim_products"), wh.read("gold", "dim_customer")
         before_fact = fact_with_increments(wh).count()
-        applied = wh.committed_keys("gold", FACT_INCREMENTS)
+        applied, base = wh.committed_keys("gold", FACT_INCREMENTS), _fact_base(wh)
         increments = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
         files = sorted(r[0] for r in increments.select("source_file").distinct().collect())
         added = 0
         for name in files:
-            if name in applied:
+            if base + name in applied:
                 continue
             sales = increments.where(F.col("source_file") == name)
             with TableLoad(run_id, "gold", f"fact_sales/{name}", audit) as load:
                 load.rows = wh.append("gold", FACT_INCREMENTS,
-                                      gold.fact_sales(sales, products, customers), name) or 0
+                                      gold.fact_sales(sales, products, customers), base + name) or 0
             added += load.rows
     finally:
         wh.append_audit(audit)
@@ -359,10 +380,18 @@ def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
         "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 
+def _fact_base(wh: Warehouse) -> str:
+    """Start of the keys of fact increments that belong to the stored full fact.
+
+    A full refresh numbers customers anew, so increments of an earlier fact don't fit the new one.
+    """
+    return f"{wh.current('gold', 'fact_sales')['version']}/"
+
+
 def fact_with_increments(wh: Warehouse) -> DataFrame:
     """The stored fact and every fact increment added since the last full refresh."""
     base = wh.read("gold", "fact_sales")
-    return base.unionByName(wh.read_appended("gold", FACT_INCREMENTS, base.schema))
+    return base.unionByName(wh.read_appended("gold", FACT_INCREMENTS, base.schema, _fact_base(wh)))
 
 
 def incremental_fact_refresh_job(spark: SparkSession, source_dir: str,

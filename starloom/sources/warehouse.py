@@ -224,12 +224,15 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         return rows
 
-    def read_appended(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
-        """All committed parts of an append-only table (the first commit of each key)."""
+    def read_appended(self, layer: str, table: str, schema: T.StructType, prefix: str = "") -> DataFrame:
+        """The committed parts of an append-only table whose key starts with ``prefix``.
+
+        Of each key only the first commit counts.
+        """
         log = self._log(layer, table)
         if log is None:
             return self.spark.createDataFrame([], schema)
-        firsts = log.groupBy("run_id").agg(F.min("version").alias("version")).collect()
+        firsts = log.where(F.col("run_id").startswith(prefix)).groupBy("run_id").agg(F.min("version").alias("version")).collect()
         paths = [f"{self.table_dir(layer, table)}/v={r['version']}" for r in firsts]
         if not paths:
             return self.spark.createDataFrame([], schema)
