@@ -1,13 +1,10 @@
 """Ordered groups: position in group and neighbouring values, safe for hot keys.
 
 Version histories need each row's position in its group and the values of the
-rows just before and after it. A window partitioned by the group key does that,
-but puts a whole group in one task. ``sequence_in_groups`` therefore checks the
-largest group first (one partially aggregated count): when it is within a bound
-the window is used; otherwise every row gets its global position in the
-(group, order) ordering from the distributed surrogate-key operator, and
-neighbours are found by equi-joins on that unique position, so even a group
-holding a third of all rows is spread over many tasks.
+rows just before and after it. The rows are range-partitioned by group and order,
+so a large group lies in pieces in neighbouring partitions. Positions and
+neighbours are found inside each piece; one summary row per piece then supplies
+the rows before it and the values across its two edges.
 """
 
 from __future__ import annotations
@@ -17,52 +14,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import surrogate_keys
-
-# Largest group, in rows, that is ordered by a window in one task.
-MAX_WINDOW_GROUP = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (0 for an empty frame)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def _same_group(keys, left_prefix: str) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"{left_prefix}{k}").eqNullSafe(F.col(k))
-    return cond
+from starloom.session import checkpoint_dir
 
 
 def sequence_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                       values: Sequence[str] = (),
-                       max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
+                       values: Sequence[str] = ()) -> DataFrame:
     """Add ``_seq`` (1-based position in the group) and ``_prev_<v>`` / ``_next_<v>``.
 
     ``order`` orders rows within a group; rows it does not tell apart are
     interchangeable. Previous and next values are NULL at the ends of a group.
     """
-    keys, values = list(keys), list(values)
-    if largest_group(df, keys) <= max_window_group:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select(
-            "*", F.row_number().over(w).alias("_seq"),
-            *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values],
-            *[F.lead(v).over(w).alias(f"_next_{v}") for v in values])
-
-    key_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    numbered = surrogate_keys(df, key_order, "_g")
-    firsts = numbered.groupBy(*[F.col(k).alias(f"_f_{k}") for k in keys]) \
-                     .agg(F.min("_g").alias("_g0"))
-    out = numbered.join(firsts, _same_group(keys, "_f_"), "left")
-    for side, step in (("prev", -1), ("next", 1)):
-        nb = numbered.select(F.col("_g").alias(f"_{side}_g"),
-                             *[F.col(k).alias(f"_{side}_k_{k}") for k in keys],
-                             *[F.col(v).alias(f"_{side}_{v}") for v in values])
-        cond = (F.col(f"_{side}_g") == F.col("_g") + step) & _same_group(keys, f"_{side}_k_")
-        out = out.join(nb, cond, "left")
-    return out.select(
-        *df.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias("_seq"),
-        *[F.col(f"_prev_{v}") for v in values], *[F.col(f"_next_{v}") for v in values])
+    checkpoint_dir(df.sparkSession)
+    sorting = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    # The checkpoint fixes the sampled range boundaries and with them the pieces.
+    rows = (df.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+              .select("*", F.spark_partition_id().alias("_piece"),
+                      F.monotonically_increasing_id().alias("_row"))
+              .checkpoint())
+
+    neighbours = F.struct(F.lit(0).alias("_"), *values)
+    across = Window.partitionBy(*keys).orderBy("_piece")
+    pieces = (rows.groupBy(*keys, "_piece")
+                  .agg(F.count("*").alias("n"), F.min_by(neighbours, "_row").alias("first"),
+                       F.max_by(neighbours, "_row").alias("last"))
+                  .select(*[F.col(c).alias(f"_of_{c}") for c in (*keys, "_piece")],
+                          (F.sum("n").over(across) - F.col("n")).alias("_before"),
+                          F.lag("last").over(across).alias("_left"),
+                          F.lead("first").over(across).alias("_right")))
+    same_piece = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*keys, "_piece")]
+
+    inside = Window.partitionBy(*keys, "_piece").orderBy("_row")
+    placed = rows.select("*", F.row_number().over(inside).alias("_place"),
+                         F.lag(neighbours).over(inside).alias("_back"),
+                         F.lead(neighbours).over(inside).alias("_ahead"))
+    back, ahead = F.coalesce("_back", "_left"), F.coalesce("_ahead", "_right")
+    return placed.join(pieces, same_piece, "left").select(
+        *df.columns, (F.col("_before") + F.col("_place")).cast("int").alias("_seq"),
+        *[back[v].alias(f"_prev_{v}") for v in values],
+        *[ahead[v].alias(f"_next_{v}") for v in values])

@@ -134,7 +134,7 @@ def dim_products_current(pn: DataFrame, pc: DataFrame,
     return keyed.select(*DIM_PRODUCT_COLUMNS, *(["_pk"] if keep_join_key else []))
 
 
-def _fact_columns(joined: DataFrame) -> DataFrame:
+def fact_columns(joined: DataFrame) -> DataFrame:
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -146,13 +146,18 @@ def _fact_columns(joined: DataFrame) -> DataFrame:
         F.col("sls_price"))
 
 
-def fact_sales(sd: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales fact in all-versions mode: every product and customer match multiplies a line."""
+def with_dimension_keys(sd: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleansed sales lines with the keys of every product and customer row that they match."""
     pr = products.select(compare_key(F.col("product_number")).alias("_pk"), "product_key")
     cu = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = left_lookup(sd, pr, compare_key(F.col("sls_prd_key")) == F.col("_pk"))
     joined = left_lookup(joined, cu, F.col("sls_cust_id") == F.col("_cid"))
-    return _fact_columns(joined)
+    return joined.drop("_pk", "_cid")
+
+
+def fact_sales(sd: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales fact in all-versions mode: every product and customer match multiplies a line."""
+    return fact_columns(with_dimension_keys(sd, products, customers))
 
 
 def fact_sales_current(sd: DataFrame, products_current: DataFrame,
@@ -163,12 +168,7 @@ def fact_sales_current(sd: DataFrame, products_current: DataFrame,
     customer key is the smallest key of the customer's dimension rows, so neither
     lookup multiplies lines.
     """
-    pr = products_current.select(compare_key(F.col("product_number")).alias("_pk"),
-                                 "product_key")
-    cu = customer_key_per_id(customers).withColumnRenamed("customer_id", "_cid")
-    joined = left_lookup(sd, pr, compare_key(F.col("sls_prd_key")) == F.col("_pk"))
-    joined = left_lookup(joined, cu, F.col("sls_cust_id") == F.col("_cid"))
-    return _fact_columns(joined)
+    return fact_sales(sd, products_current, customer_key_per_id(customers))
 
 
 class StarSchema:

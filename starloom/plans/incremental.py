@@ -162,6 +162,11 @@ def cleanse_candidates(candidates: DataFrame, as_of) -> DataFrame:
     return silver.stamp(silver.cleanse_customer_columns(candidates), "crm_cust_info", as_of)
 
 
+def merged_customers(raw_customers: DataFrame, lines: DataFrame, as_of) -> DataFrame:
+    """Silver customers after all customer extract files."""
+    return cleanse_candidates(_best_per_id(initial_candidates(raw_customers).unionByName(file_candidates(lines))), as_of)
+
+
 def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFrame,
                           as_of=None) -> DataFrame:
     """Merge every customer file not yet recorded into silver customers; returns the table.
@@ -204,8 +209,33 @@ def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFr
     return wh.read("silver", "crm_cust_info")
 
 
+def customer_changes(raw_customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers that the extract files add to silver customers or change, with their new values.
+
+    Only customers named in a file can differ, so the others are filtered out first. A newer
+    record with the same values is no change. Replacing or adding these rows by ``cst_id`` turns
+    the customers before the files into those after them.
+    """
+    incoming = file_candidates(lines)
+    before = initial_candidates(raw_customers.join(incoming.select("cst_id").distinct(), "cst_id", "left_semi"))
+    after = silver.cleanse_customer_columns(_best_per_id(before.unionByName(incoming)))
+    values = [c for c in _RAW_CUSTOMER_COLUMNS if c != "cst_id"]
+    old = silver.cleanse_customer_columns(before).select(
+        "cst_id", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in values])
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in values]))
+    compared = after.join(old, "cst_id", "left").withColumn("changed_columns", F.when(F.col("known"), differing))
+    return compared.where(F.col("known").isNull() | (F.size("changed_columns") > 0)).select(
+        "cst_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("change"),
+        "changed_columns", *values)
+
+
 # Jobs over the raw tables under ``source_dir``.
 
+def customer_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_changes(read_source(spark, source_dir, "crm_cust_info"), read_extract_lines(spark, source_dir))
+
+
 def incremental_sales_load_job(spark: SparkSession, source_dir: str,
                                warehouse: str | None = None, as_of=None) -> DataFrame:
     from starloom.plans.refresh import warehouse_for
@@ -355,8 +385,9 @@ def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
                                   wh.read("silver", "erp_cust_az12"),
                                   wh.read("silver", "erp_loc_a101"))
         with TableLoad(run_id, "gold", "dim_customer", audit) as load:
-            load.rows = wh.replace("gold", "dim_customer",
-                                   refresh_customer_dimension(old_dim, rows), run_id)
+            staged = wh.stage("gold", "dim_customer", refresh_customer_dimension(old_dim, rows))
+            wh.commit_together("gold", {"dim_customer": staged}, run_id)
+            load.rows = staged[1]
         after_dim = load.rows
         products, customers = wh.read("gold", "dim_products"), wh.read("gold", "dim_customer")
         before_fact = fact_with_increments(wh).count()

@@ -21,7 +21,7 @@ from starloom.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
 from starloom.sources.csv import read_csv_source
 from starloom.sources.raw import read_source
 from starloom.sources.warehouse import (
-    TableLoad, Warehouse, new_run_id, replace_in_order, warehouse_root,
+    Warehouse, new_run_id, publish_together, replace_in_order, warehouse_root,
 )
 
 GOLD_TABLES = ("dim_customer", "dim_products", "fact_sales")
@@ -110,24 +110,25 @@ def run_gold(wh: Warehouse, run_id: str, audit: list[tuple]) -> list[tuple[str,
     A failure in any of them leaves the whole published star schema as it was.
     """
     s = {n: wh.read("silver", n) for n in silver.SILVER_STEPS}
-    staged: dict[str, tuple[str, int]] = {}
-
-    def written(name: str) -> DataFrame:
-        return wh.spark.read.parquet(f"{wh.table_dir('gold', name)}/v={staged[name][0]}")
-
-    builders = {
-        "dim_customer": lambda: gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"],
-                                                  s["erp_loc_a101"]),
-        "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-        "fact_sales": lambda: gold.fact_sales(s["crm_sales_details"], written("dim_products"),
-                                              written("dim_customer")),
-    }
-    for name, build in builders.items():
-        with TableLoad(run_id, "gold", name, audit) as load:
-            staged[name] = wh.stage("gold", name, build())
-            load.rows = staged[name][1]
-    wh.commit_together("gold", staged, run_id)
-    return [(name, rows) for name, (_, rows) in staged.items()]
+    return publish_together(wh, "gold", {
+        "dim_customer": lambda written: gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"],
+                                                          s["erp_loc_a101"]),
+        "dim_products": lambda written: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        "fact_sales": lambda written: gold.fact_sales(s["crm_sales_details"], written("dim_products"),
+                                                      written("dim_customer")),
+    }, run_id, audit)
+
+
+def publish_gold_views(wh: Warehouse, database: str = "sales_mart") -> dict[str, str]:
+    """Give the star schema fixed SQL names that always show the latest finished refresh.
+
+    Publish once: the views find new versions by themselves. Returns the full name of each table.
+    """
+    wh.create_database(database)
+    names = {table: f"`{database}`.`{table}`" for table in GOLD_TABLES}
+    for table, name in names.items():
+        wh.create_view("gold", table, name)
+    return names
 
 
 def _audited(wh: Warehouse, body):

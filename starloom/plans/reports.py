@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from starloom.functions import calendar_months, compare_key, completed_years, month_start
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
+from starloom.plans import refresh
 from starloom.plans.gold import StarSchema
+from starloom.session import checkpoint_dir
+from starloom.sources.warehouse import Warehouse
 
 
 def monthly_revenue_by_category(sales: DataFrame, current_products: DataFrame) -> DataFrame:
@@ -339,13 +342,14 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
 def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Product numbers carrying at least ``share`` of all sales lines, with their line counts.
 
-    Counts are combined on the map side, so each partition ships one count per
-    product however hot it is; the total line count is a scalar subquery.
+    The sales are read once. Each partition ships one count per product, however hot it is; the
+    total is the sum of the counts.
     """
-    total = sales.agg(F.count(F.lit(1)))
-    counts = (sales.where(F.col("sls_prd_key").isNotNull())
-                   .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("est_lines")))
-    return counts.where(F.col("est_lines") >= F.lit(share) * total.scalar())
+    counts = sales.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("est_lines"))
+    checkpoint_dir(sales.sparkSession)
+    counts = counts.checkpoint()
+    total = counts.agg(F.sum("est_lines"))
+    return counts.where(F.col("sls_prd_key").isNotNull() & (F.col("est_lines") >= F.lit(share) * total.scalar()))
 
 
 HEAVY_HITTER_PRODUCTS_SQL = """
@@ -1067,10 +1071,17 @@ def category_share_of_sales_job(spark: SparkSession, source_dir: str) -> DataFra
     return category_share_of_sales(star.fact_sales_current, star.dim_products_current)
 
 
-def gold_integrity_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = StarSchema(spark, source_dir)
-    return gold_integrity_check(star.dim_customer, star.dim_products, star.fact_sales,
-                                star.clean_sales)
+def check_published_gold(wh: Warehouse) -> DataFrame:
+    """The five checks over the star schema and the silver sales that a warehouse holds."""
+    return gold_integrity_check(*[wh.read("gold", t) for t in refresh.GOLD_TABLES],
+                                wh.read("silver", "crm_sales_details"))
+
+
+def gold_integrity_check_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the star schema that a refresh of these sources publishes, in a store of its own."""
+    wh = Warehouse(spark, f"{refresh.warehouse_for(spark, source_dir, warehouse).root}/checked")
+    refresh.refresh_warehouse(spark, source_dir, wh)
+    return check_published_gold(wh)
 
 
 def key_business_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:

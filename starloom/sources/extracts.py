@@ -68,22 +68,21 @@ def _bad_date(i: int) -> Column:
     return f.isNotNull() & (~f.rlike(_ISO_DATE) | F.try_to_date(f, "yyyy-MM-dd").isNull())
 
 
-def _reason(layout) -> Column:
-    """First failing check of a data line under ``layout``; NULL when well-formed."""
+def _fault(layout) -> Column:
+    """First rule of ``layout`` that the fields of a line break; NULL when they meet all."""
     ints = [_bad_integer(i, t) for i, (_, t) in enumerate(layout) if t in ("int", "bigint")]
     dates = [_bad_date(i) for i, (_, t) in enumerate(layout) if t == "date"]
     any_int = F.lit(False)
     for c in ints:
         any_int = any_int | c
-    reason = (F.when(F.col("_text") == F.col("_header"), "header")
-               .when(F.size("_fields") != len(layout), "field_count")
-               .when(any_int, "bad_integer"))
+    fault = (F.when(F.size("_fields") != len(layout), "field_count")
+              .when(any_int, "bad_integer"))
     if dates:
         any_date = F.lit(False)
         for c in dates:
             any_date = any_date | c
-        reason = reason.when(any_date, "bad_date")
-    return reason
+        fault = fault.when(any_date, "bad_date")
+    return fault
 
 
 def _typed(layout) -> list[Column]:
@@ -119,8 +118,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         is_data.alias("is_data"), "_text", "_header",
         F.split(F.col("_text"), ",", -1).alias("_fields"))
     reason = (F.when(~F.col("is_data") | F.col("kind").isNull(), F.lit(None))
-               .when(F.col("kind") == "sales", _reason(SALES_LAYOUT))
-               .otherwise(_reason(CUSTOMER_LAYOUT)))
+               .when(F.col("_text") == F.col("_header"), "header")
+               .when(F.col("kind") == "sales", _fault(SALES_LAYOUT))
+               .otherwise(_fault(CUSTOMER_LAYOUT)))
     return with_fields.select(
         "file_name", "line_no", "line", "kind", "crlf", "is_data", reason.alias("reason"),
         *_typed(SALES_LAYOUT), *_typed(CUSTOMER_LAYOUT))
@@ -149,6 +149,43 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "reason")
 
 
+# A field of a quoted CSV line with the comma after it, starting where the last one ended. A
+# field that starts with a quote runs to its closing quote; doubled quotes belong to the value.
+_QUOTED_FIELD = r'\G *+(?:"[^"]*+(?:""[^"]*+)*+" *+|[^",][^,]*+|),'
+
+
+def quoted_fields(line: Column) -> Column:
+    """The values of a CSV line with quoted fields, without outer spaces; NULL if it is not one.
+
+    An empty value is NULL.
+    """
+    closed = F.concat(line, F.lit(","))
+    pieces = F.regexp_extract_all(closed, F.lit(_QUOTED_FIELD), F.lit(0))
+
+    def value(piece: Column) -> Column:
+        text = F.trim(piece.substr(F.lit(1), F.length(piece) - 1))
+        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(text.startswith('"'), inner).otherwise(text), F.lit(""))
+
+    return F.when(F.array_join(pieces, "") == closed, F.transform(pieces, value))
+
+
+def replay_quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Read the quarantined lines again as quoted CSV; repeated headers are left out.
+
+    Returns each line with its reason, whether it now meets the rules of its file, its values
+    (NULL if it doesn't) and the typed columns of both kinds.
+    """
+    taken = quarantine_malformed_lines(lines).where(F.col("reason") != "header").select(
+        "*", extract_kind(F.col("file_name")).alias("kind"),
+        quoted_fields(without_trailing_cr(F.col("line"))).alias("_fields"))
+    fault = F.when(F.col("kind") == "sales", _fault(SALES_LAYOUT)).otherwise(_fault(CUSTOMER_LAYOUT))
+    recovered = F.col("_fields").isNotNull() & fault.isNull()
+    return taken.select("file_name", "line_no", "line", "reason", "kind", recovered.alias("recovered"),
+                        F.when(recovered, F.col("_fields")).alias("fields"),
+                        *_typed(SALES_LAYOUT), *_typed(CUSTOMER_LAYOUT))
+
+
 def extract_file_audit(lines: DataFrame) -> DataFrame:
     """One row per received file: kind, line counts, loaded and rejected lines, CRLF, resend."""
     c = classify_lines(lines)
@@ -221,6 +258,39 @@ def store_extract_lines(wh, lines: DataFrame, kind: str) -> DataFrame:
     return wh.read("bronze", EXTRACT_TABLES[kind])
 
 
+REPLAY_TABLE = "replayed_lines"
+
+
+def recover_quarantined_lines(wh, lines: DataFrame) -> DataFrame:
+    """Add quarantined lines that are sound quoted CSV to the typed rows of their kind.
+
+    The typed rows, the lines left in quarantine and the outcome of each line replace their
+    tables together, so a line is either typed or in quarantine, however often this runs.
+    Returns file_name, line_no, reason, recovered and fields of every line taken.
+    """
+    from starloom.sources.warehouse import new_run_id, publish_together
+
+    def typed(kind, well_formed):
+        return lambda written: well_formed.unionByName(
+            written(REPLAY_TABLE).where((F.col("kind") == kind) & F.col("recovered")).select(well_formed.columns))
+
+    def still_bad(written):
+        recovered = written(REPLAY_TABLE).where("recovered").select("file_name", "line_no")
+        return quarantine_malformed_lines(lines).join(recovered, ["file_name", "line_no"], "left_anti")
+
+    audit: list[tuple] = []
+    try:
+        publish_together(wh, "bronze", {
+            REPLAY_TABLE: lambda written: replay_quarantined_lines(lines),
+            EXTRACT_TABLES["sales"]: typed("sales", ingest_sales_csv(lines)),
+            EXTRACT_TABLES["customers"]: typed("customers", ingest_customer_csv(lines)),
+            QUARANTINE_TABLE: still_bad,
+        }, new_run_id(), audit)
+    finally:
+        wh.append_audit(audit)
+    return wh.read("bronze", REPLAY_TABLE).select("file_name", "line_no", "reason", "recovered", "fields")
+
+
 def _store(spark: SparkSession, source_dir: str, warehouse: str | None):
     from starloom.plans.refresh import warehouse_for
     return warehouse_for(spark, source_dir, warehouse)
@@ -256,6 +326,12 @@ def quarantine_malformed_lines_job(spark: SparkSession, source_dir: str,
     return wh.read("bronze", QUARANTINE_TABLE)
 
 
+def recover_quarantined_lines_job(spark: SparkSession, source_dir: str,
+                                  warehouse: str | None = None) -> DataFrame:
+    return recover_quarantined_lines(_store(spark, source_dir, warehouse),
+                                     read_extract_lines(spark, source_dir))
+
+
 def extract_file_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_file_audit(read_extract_lines(spark, source_dir))
 

@@ -27,6 +27,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return _conform(spark.read.parquet(source_path(source_dir, name)), BRONZE[name])
 
 
+def read_product_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions delivered after ``crm_prd_info``, in the same columns."""
+    return _conform(spark.read.parquet(source_path(source_dir, "crm_prd_updates")), BRONZE["crm_prd_info"])
+
+
 def read_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     """Read several raw source tables, by default all six."""
     return {n: read_source(spark, source_dir, n) for n in (names or BRONZE)}

@@ -158,6 +158,25 @@ class Warehouse:
             raise TableMissing(f"{layer}.{table} has no committed version under {self.root}")
         return f"{self.table_dir(layer, table)}/v={commit['version']}"
 
+    def read_parts(self, layer: str, table: str) -> DataFrame:
+        """Every version of a table that ``commit_together`` published, told apart by column ``v``.
+
+        For tables that grow by one part with each commit.
+        """
+        commits = self._shared_commits(layer, table).select("version").collect()
+        folder = self.table_dir(layer, table)
+        return self.spark.read.option("basePath", folder).parquet(*[f"{folder}/v={r.version}" for r in commits])
+
+    def create_view(self, layer: str, table: str, name: str) -> None:
+        """Name a table that ``commit_together`` publishes by a catalog view.
+
+        The view looks up the newest commit whenever it is read. So it never needs renewal, and
+        views of tables published together change at the same moment.
+        """
+        columns = ", ".join(f"`{c}`" for c in self.read(layer, table).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{self.table_dir(layer, table)}` "
+                       f"WHERE v = (SELECT max(version) FROM json.`{self._shared_log(layer)}` WHERE table = '{table}')")
+
     def define(self, layer: str, table: str, schema: T.StructType, run_id: str = "") -> int:
         """Replace a table by an empty one of ``schema``; earlier versions stay on disk."""
         return self.replace(layer, table, self.spark.createDataFrame([], schema), run_id)
@@ -287,6 +306,27 @@ def replace_in_order(wh: Warehouse, layer: str, builds: dict, run_id: str,
     return done
 
 
+def publish_together(wh: Warehouse, layer: str, builds: dict, run_id: str,
+                     audit: list[tuple]) -> list[tuple[str, int]]:
+    """Write tables of one layer in order, then make all of them current with one commit.
+
+    ``builds`` maps each table to a function that returns its DataFrame. The function gets
+    another one, which reads a table written before it in this run. A failure leaves all
+    tables as they were. Returns the rows of each table.
+    """
+    staged: dict[str, tuple[str, int]] = {}
+
+    def written(name: str) -> DataFrame:
+        return wh.spark.read.parquet(f"{wh.table_dir(layer, name)}/v={staged[name][0]}")
+
+    for name, build in builds.items():
+        with TableLoad(run_id, layer, name, audit) as load:
+            staged[name] = wh.stage(layer, name, build(written))
+            load.rows = staged[name][1]
+    wh.commit_together(layer, staged, run_id)
+    return [(name, rows) for name, (_, rows) in staged.items()]
+
+
 def _message(exc: BaseException) -> str:
     return str(exc).strip() or type(exc).__name__
 

@@ -103,27 +103,22 @@ def test_surrogate_keys_plan_has_no_single_partition_exchange(spark):
     assert keyed.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first() == (1, 1000, 1000)
 
 
-def _both_paths(df, keys, order, values):
-    by_window = sequence_in_groups(df, keys, order, values)
-    spread = sequence_in_groups(df, keys, order, values, max_window_group=0)
-    cols = by_window.columns
-
-    def rows(frame):
-        return sorted((tuple(r) for r in frame.select(*cols).collect()), key=str)
-    return rows(by_window), rows(spread)
-
-
-def test_sequence_in_groups_spread_matches_window_on_odd_products(spark, data_dir):
-    import os
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(data_dir, "odd")
-    raw = spark.read.parquet(f"{odd}/crm_prd_info.parquet") if os.path.isdir(odd) else \
-        spark.read.parquet(os.path.join(data_dir, "sf0.01", "crm_prd_info.parquet"))
+def _by_window(df, keys, order, values):
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select("*", F.row_number().over(w).alias("_seq"), *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values],
+                     *[F.lead(v).over(w).alias(f"_next_{v}") for v in values])
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_sequence_in_groups_matches_a_window_on_products(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/crm_prd_info.parquet")
     order = [F.col(c).asc_nulls_first() for c in
              ("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    window_rows, spread_rows = _both_paths(raw, ["prd_key"], order, ["prd_start_dt"])
-    assert window_rows == spread_rows
+    args = raw, ["prd_key"], order, ["prd_start_dt"]
+    assert _rows(sequence_in_groups(*args)) == _rows(_by_window(*args))
 
 
 def test_sequence_in_groups_splits_a_hot_key(spark):
@@ -132,10 +127,15 @@ def test_sequence_in_groups_splits_a_hot_key(spark):
            [(None, None, 1), (None, 5, 2), ("B", None, 3), ("B", 1, 4)]
     df = spark.createDataFrame(rows, "k string, s int, id int")
     order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
-    window_rows, spread_rows = _both_paths(df, ["k"], order, ["s", "id"])
-    assert window_rows == spread_rows
-    hot = [r for r in spread_rows if r[0] == "HOT"]
-    assert sorted(r[3] for r in hot) == list(range(1, 3001))
+    expected = _rows(_by_window(df, ["k"], order, ["s", "id"]))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    assert _rows(sequence_in_groups(df, ["k"], order, ["s", "id"])) == expected
+    spark.conf.set(merging, "false")  # small partitions stay apart, so the key lies in pieces
+    try:
+        assert _rows(sequence_in_groups(df, ["k"], order, ["s", "id"])) == expected
+    finally:
+        spark.conf.set(merging, "true")
+    assert sequence_in_groups(df.limit(0), ["k"], order, ["s"]).count() == 0
 
 
 def test_surrogate_keys_when_adaptive_execution_merges_ranges(spark):
