@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import compare_key
-from starloom.operators.dedup import latest_per_key
 from starloom.operators.keys import surrogate_keys
 from starloom.plans import gold, incremental, silver
 from starloom.plans.refresh import warehouse_for
@@ -26,12 +25,6 @@ from starloom.sources.warehouse import Warehouse, new_run_id, publish_together
 LAYER = "current"
 SALES_COLUMNS = SILVER["crm_sales_details"].fieldNames()[:-1]
 PRODUCT_ORDER = ("start_date", "product_number", "product_id")
-CUSTOMER_ORDER = ("customer_id", "country", "birth_date", "gender", "customer_number",
-                  "first_name", "last_name", "martial_status", "create_date")
-
-
-def _first_nulls(columns) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in columns]
 
 
 def _highest_keys(products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -84,7 +77,8 @@ def with_stable_keys(rows: DataFrame, old: DataFrame, key: str, same: Column, or
     known = old.select(same.alias("_known"), key)
     keyed = rows.withColumn("_same", same).join(known, F.col("_same").eqNullSafe(F.col("_known")), "left") \
                 .select(columns).checkpoint()
-    fresh = surrogate_keys(keyed.where(F.col(key).isNull()).drop(key), _first_nulls(order), key)
+    fresh = surrogate_keys(keyed.where(F.col(key).isNull()).drop(key),
+                           [F.col(c).asc_nulls_first() for c in order], key)
     gone = old.join(keyed.select(key), key, "left_anti")
     return (keyed.where(F.col(key).isNotNull())
                  .unionByName(fresh.withColumn(key, F.col(key) + F.lit(highest)))
@@ -109,9 +103,9 @@ def take_in_deliveries(wh: Warehouse, star: gold.StarSchema, updates: DataFrame,
 
     def customers(written):
         merged = incremental.merged_customers(star.raw("crm_cust_info"), lines, star.as_of)
-        rows = gold.customer_rows(merged, star.silver("erp_cust_az12"), star.silver("erp_loc_a101"))
-        return with_stable_keys(latest_per_key(rows, ["customer_id"], _first_nulls(CUSTOMER_ORDER)), old_customers,
-                                "customer_key", F.col("customer_id"), CUSTOMER_ORDER, highest.customer_key)
+        rows = gold.current_customer_rows(merged, star.silver("erp_cust_az12"), star.silver("erp_loc_a101"))
+        return with_stable_keys(rows, old_customers, "customer_key", F.col("customer_id"),
+                                ("customer_id",), highest.customer_key)
 
     def sales(written):
         arrived = lines.join(written("deliveries"), F.col("file_name") == F.col("delivery"), "left_semi")

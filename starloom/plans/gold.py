@@ -14,7 +14,7 @@ source systems compare them; the published columns keep the original text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import compare_key, prefer_source
@@ -22,6 +22,7 @@ from starloom.operators.dedup import latest_per_key
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.lookup import left_lookup
 from starloom.plans import silver
+from starloom.session import checkpoint_dir
 from starloom.sources.raw import read_source
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name",
@@ -57,14 +58,22 @@ def customer_rows(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
         F.col("cst_create_date").alias("create_date"))
 
 
+def customer_order() -> list[Column]:
+    """The order of the customer dimension; columns after the fourth only settle ties."""
+    return [F.col(c).asc_nulls_first() for c in
+            ("customer_id", "country", "birth_date", "gender", "customer_number",
+             "first_name", "last_name", "martial_status", "create_date")]
+
+
+def current_customer_rows(ci: DataFrame, ca: DataFrame, la: DataFrame) -> DataFrame:
+    """One enriched row per customer id: its first one in the order of the dimension."""
+    return latest_per_key(customer_rows(ci, ca, la), ["customer_id"], customer_order())
+
+
 def dim_customer(ci: DataFrame, ca: DataFrame, la: DataFrame,
                  num_partitions: int | None = None) -> DataFrame:
     """Customer dimension numbered by customer_id, country, birth_date, gender (NULLs first)."""
-    rows = customer_rows(ci, ca, la)
-    order = [F.col(c).asc_nulls_first() for c in
-             ("customer_id", "country", "birth_date", "gender", "customer_number",
-              "first_name", "last_name", "martial_status", "create_date")]
-    keyed = surrogate_keys(rows, order, "customer_key", num_partitions)
+    keyed = surrogate_keys(customer_rows(ci, ca, la), customer_order(), "customer_key", num_partitions)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
@@ -222,6 +231,28 @@ class StarSchema:
         return self._get("dim_products_current", lambda: dim_products_current(
             self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2")))
 
+    # Reports that return no surrogate key take the current-mode star schema with the product
+    # number and the customer id as keys. That spares the numbering of both dimensions.
+
+    @property
+    def products_by_number(self) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return self._get("products_by_number", lambda: self.current_products.withColumn(
+            "product_key", F.col("_pk")).drop("_pk").checkpoint())
+
+    @property
+    def customers_by_id(self) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return self._get("customers_by_id", lambda: current_customer_rows(
+            self.silver("crm_cust_info"), self.silver("erp_cust_az12"), self.silver("erp_loc_a101"),
+        ).withColumn("customer_key", F.col("customer_id")).checkpoint())
+
+    @property
+    def sales_by_number_and_id(self) -> DataFrame:
+        self._prefetch("products_by_number", "customers_by_id")
+        return self._get("sales_by_number_and_id", lambda: fact_sales(
+            self.clean_sales, self.products_by_number, self.customers_by_id))
+
     def _prefetch(self, *names: str) -> None:
         """Build several dimensions at once; each numbering runs its own Spark jobs."""
         missing = [n for n in names if n not in self._cache]

@@ -65,25 +65,35 @@ def ensure_silver_sales(wh: Warehouse, raw_sales: DataFrame, as_of) -> None:
         wh.replace("silver", "crm_sales_details", silver.clean_sales(raw_sales, as_of))
 
 
+def _quarantine_files(wh: Warehouse, lines: DataFrame, files: list[str], prefix: str) -> None:
+    """Keep the malformed lines of files whose lines are not in quarantine yet."""
+    kept = wh.committed_keys("bronze", QUARANTINE)
+    new = [n for n in files if prefix + n not in kept]
+    if new:
+        wh.append_new("bronze", QUARANTINE, extracts.quarantine_malformed_lines(lines.where(F.col("file_name").isin(new))),
+                      [prefix + n for n in new])
+
+
 def append_sales_files(wh: Warehouse, lines: DataFrame, as_of=None) -> list[tuple[str, int]]:
-    """Append every sales file not yet recorded, in order; returns (file, rows) appended."""
-    run_id, audit, done = new_run_id(), [], []
-    as_of = silver.resolve_as_of(as_of)
+    """Append every sales file not yet recorded, all with one write; returns (file, rows) appended."""
+    run_id, audit = new_run_id(), []
     recorded = wh.committed_keys("silver", SALES_INCREMENTS)
+    files = [n for n in files_in_order(lines, extracts.SALES_PREFIX) if n not in recorded]
+    if not files:
+        return []
+    new = lines.where(F.col("file_name").isin(files))
     try:
-        for name in files_in_order(lines, extracts.SALES_PREFIX):
-            if name in recorded:
-                continue
-            one = lines.where(F.col("file_name") == name)
-            with TableLoad(run_id, "silver", f"crm_sales_details/{name}", audit) as load:
-                wh.append("bronze", QUARANTINE, extracts.quarantine_malformed_lines(one),
-                          f"sales/{name}")
-                rows = extracts.cleansed_extract_sales(one).select(
-                    *SILVER["crm_sales_details"].fieldNames()[:-1],
-                    silver.load_time(as_of).alias("dwh_create_date"),
-                    F.lit(name).alias("source_file"))
-                load.rows = wh.append("silver", SALES_INCREMENTS, rows, name) or 0
-            done.append((name, load.rows))
+        with TableLoad(run_id, "silver", SALES_INCREMENTS, audit) as load:
+            _quarantine_files(wh, lines, files, "sales/")
+            rows = extracts.cleansed_extract_sales(new).select(
+                *SILVER["crm_sales_details"].fieldNames()[:-1],
+                silver.load_time(silver.resolve_as_of(as_of)).alias("dwh_create_date"),
+                F.col("file_name").alias("source_file"))
+            load.rows = wh.append_new("silver", SALES_INCREMENTS, rows, files)
+        appended = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
+        counts = {r.source_file: r["count"] for r in appended.groupBy("source_file").count().collect()}
+        done = [(name, counts.get(name, 0)) for name in files]
+        audit[:] = [(run_id, "silver", f"crm_sales_details/{name}", n, audit[0][4], "ok", None) for name, n in done]
     finally:
         wh.append_audit(audit)
     return done
@@ -187,10 +197,7 @@ def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFr
         return wh.read("silver", "crm_cust_info")
     incoming = file_candidates(lines.where(F.col("file_name").isin(pending)))
     try:
-        for name in pending:
-            wh.append("bronze", QUARANTINE,
-                      extracts.quarantine_malformed_lines(lines.where(F.col("file_name") == name)),
-                      f"customers/{name}")
+        _quarantine_files(wh, lines, pending, "customers/")
         with TableLoad(run_id, "silver", "crm_cust_info", audit) as load:
             winners = _best_per_id(initial_candidates(raw_customers).unionByName(incoming)) if anew \
                 else merge_candidates(wh.read("silver", CUSTOMER_STATE), incoming)
@@ -201,9 +208,9 @@ def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFr
                                                cleanse_candidates(written, as_of))
             load.rows = staged["crm_cust_info"][1]
             wh.commit_together("silver", staged, base)
-        for name in pending:
-            wh.append("silver", CUSTOMER_MERGES,
-                      wh.spark.createDataFrame([(name,)], _MERGE_LEDGER_SCHEMA), f"{base}/{name}")
+        if pending:
+            wh.append_new("silver", CUSTOMER_MERGES, wh.spark.createDataFrame([(n,) for n in pending], _MERGE_LEDGER_SCHEMA),
+                          [f"{base}/{n}" for n in pending])
     finally:
         wh.append_audit(audit)
     return wh.read("silver", "crm_cust_info")
@@ -394,15 +401,12 @@ def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
         applied, base = wh.committed_keys("gold", FACT_INCREMENTS), _fact_base(wh)
         increments = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
         files = sorted(r[0] for r in increments.select("source_file").distinct().collect())
-        added = 0
-        for name in files:
-            if base + name in applied:
-                continue
-            sales = increments.where(F.col("source_file") == name)
-            with TableLoad(run_id, "gold", f"fact_sales/{name}", audit) as load:
-                load.rows = wh.append("gold", FACT_INCREMENTS,
-                                      gold.fact_sales(sales, products, customers), base + name) or 0
-            added += load.rows
+        new, added = [n for n in files if base + n not in applied], 0
+        if new:
+            with TableLoad(run_id, "gold", "fact_sales", audit) as load:
+                sales = increments.where(F.col("source_file").isin(new))
+                load.rows = added = wh.append_new("gold", FACT_INCREMENTS, gold.fact_sales(sales, products, customers),
+                                                  [base + n for n in new])
     finally:
         wh.append_audit(audit)
     return wh.spark.createDataFrame(

@@ -8,6 +8,8 @@ over its tables; wide checks stack their results into rows after one scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,46 +88,33 @@ SELECT 'country', cntry,
 FROM erp_loc_a101 GROUP BY 2"""
 
 
-_PROFILE_STATS = ("rows", "nulls", "blanks", "padded", "distinct_values", "min_length",
-                  "max_length")
-
-
-def _profile_table(name: str, df: DataFrame) -> DataFrame:
-    """One aggregate pass over a table, stacked into one profile row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema:
-        c = F.col(f.name)
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__nulls"),
-            (F.count(F.when(F.trim(c) == "", 1)) if is_text else F.lit(0).cast("long"))
-            .alias(f"{f.name}__blanks"),
-            (F.count(F.when(c != F.trim(c), 1)) if is_text else F.lit(0).cast("long"))
-            .alias(f"{f.name}__padded"),
-            F.count_distinct(c).alias(f"{f.name}__distinct_values"),
-            (F.min(F.length(c)) if is_text else F.lit(None).cast("int"))
-            .alias(f"{f.name}__min_length"),
-            (F.max(F.length(c)) if is_text else F.lit(None).cast("int"))
-            .alias(f"{f.name}__max_length"),
-        ]
-    one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                 F.col("_rows").alias("rows"),
-                 *[F.col(f"{f.name}__{s}").alias(s) for s in _PROFILE_STATS[1:]])
-        for f in df.schema])).alias("_p")).select("_p.*")
+def _profile_column(table: str, df: DataFrame, field: T.StructField) -> DataFrame:
+    """One profile row of a column, from its distinct values and their counts."""
+    c, n = F.col(field.name), F.col("_n")
+    is_text = isinstance(field.dataType, T.StringType)
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+
+    def length(bound) -> Column:
+        return (bound(F.length(c)) if is_text else F.lit(None)).cast("int")
+
+    return df.groupBy(c).agg(F.count(F.lit(1)).alias("_n")).agg(
+        rows(F.lit(True)).alias("rows"), rows(c.isNull()).alias("nulls"),
+        rows(F.trim(c) == "" if is_text else F.lit(False)).alias("blanks"),
+        rows(c != F.trim(c) if is_text else F.lit(False)).alias("padded"),
+        F.count(c).alias("distinct_values"),
+        length(F.min).alias("min_length"), length(F.max).alias("max_length"),
+    ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def source_profile(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blanks, padded text, exact distinct values and lengths of every raw column."""
-    parts = [_profile_table(name, df) for name, df in raw.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "column_name", F.col("rows").cast("long"),
-                      F.col("nulls").cast("long"), F.col("blanks").cast("long"),
-                      F.col("padded").cast("long"), F.col("distinct_values").cast("long"),
-                      F.col("min_length").cast("int"), F.col("max_length").cast("int"))
+    """Rows, NULLs, blanks, padded text, exact distinct values and lengths of every raw column.
+
+    Each column is scanned alone and grouped by value, so no row is multiplied.
+    """
+    return reduce(DataFrame.unionByName, [
+        _profile_column(name, df, field) for name, df in raw.items() for field in df.schema])
 
 
 def source_profile_sql() -> str:

@@ -16,7 +16,7 @@ from starloom.functions import calendar_months, compare_key, completed_years, mo
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
 from starloom.plans import refresh
-from starloom.plans.gold import StarSchema
+from starloom.plans.gold import StarSchema, customer_rows
 from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
@@ -994,7 +994,7 @@ def new_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_distinct_customers_by_month(StarSchema(spark, source_dir).fact_sales_current)
+    return approx_distinct_customers_by_month(StarSchema(spark, source_dir).sales_by_number_and_id)
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -1014,7 +1014,7 @@ def monthly_sales_forecast_job(spark: SparkSession, source_dir: str, horizon: in
 
 def sales_by_product_line_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return sales_by_product_line_year(star.fact_sales_current, star.dim_products_current)
+    return sales_by_product_line_year(star.sales_by_number_and_id, star.products_by_number)
 
 
 def customer_gender_country_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -1033,7 +1033,7 @@ def customer_report_job(spark: SparkSession, source_dir: str, as_of=None) -> Dat
 
 def customer_segments_job(spark: SparkSession, source_dir: str, min_months: int = 12,
                           spend_limit: int = 5000) -> DataFrame:
-    return customer_segments(StarSchema(spark, source_dir).fact_sales_current, min_months,
+    return customer_segments(StarSchema(spark, source_dir).sales_by_number_and_id, min_months,
                              spend_limit)
 
 
@@ -1044,21 +1044,21 @@ def product_report_job(spark: SparkSession, source_dir: str, as_of=None) -> Data
 
 def product_revenue_segments_job(spark: SparkSession, source_dir: str,
                                  high_limit: int = 50_000, low_limit: int = 10_000) -> DataFrame:
-    return product_revenue_segments(StarSchema(spark, source_dir).fact_sales_current,
+    return product_revenue_segments(StarSchema(spark, source_dir).sales_by_number_and_id,
                                     high_limit, low_limit)
 
 
 def sales_trend_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_trend_by_month(StarSchema(spark, source_dir).fact_sales_current)
+    return sales_trend_by_month(StarSchema(spark, source_dir).sales_by_number_and_id)
 
 
 def yearly_sales_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return yearly_sales_by_country(star.fact_sales_current, star.dim_customer)
+    return yearly_sales_by_country(star.sales_by_number_and_id, star.customers_by_id)
 
 
 def running_total_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return running_total_sales(StarSchema(spark, source_dir).fact_sales_current)
+    return running_total_sales(StarSchema(spark, source_dir).sales_by_number_and_id)
 
 
 def year_over_year_product_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -1068,7 +1068,7 @@ def year_over_year_product_sales_job(spark: SparkSession, source_dir: str) -> Da
 
 def category_share_of_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return category_share_of_sales(star.fact_sales_current, star.dim_products_current)
+    return category_share_of_sales(star.sales_by_number_and_id, star.products_by_number)
 
 
 def check_published_gold(wh: Warehouse) -> DataFrame:
@@ -1092,13 +1092,14 @@ def key_business_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_span_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return data_span_summary(star.fact_sales_current, star.dim_customer)
+    customers = customer_rows(star.silver("crm_cust_info"), star.silver("erp_cust_az12"), star.silver("erp_loc_a101"))
+    return data_span_summary(star.clean_sales.select(F.col("sls_order_dt").alias("order_date")), customers)
 
 
 def sales_rollup_country_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return sales_rollup_country_category(star.fact_sales_current, star.dim_products_current,
-                                         star.dim_customer)
+    return sales_rollup_country_category(star.sales_by_number_and_id, star.products_by_number,
+                                         star.customers_by_id)
 
 
 def repeat_purchase_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:

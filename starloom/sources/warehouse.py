@@ -226,20 +226,22 @@ class Warehouse:
     def append(self, layer: str, table: str, df: DataFrame, key: str) -> int | None:
         """Append ``df`` to an append-only table exactly once per ``key``.
 
-        The rows go to a new part folder; the key is committed to the table's log
-        only after the write succeeds, and a key already committed is skipped, so
-        a rerun or a restart after a stop neither loses nor doubles a batch.
-        Returns rows written, or None when the key was already committed.
+        A key already committed is skipped, so a rerun or a restart after a stop neither loses
+        nor doubles a batch. Returns rows written, or None when the key was already committed.
         """
         if key in self.committed_keys(layer, table):
             return None
-        version = _new_version()
-        obs = Observation(f"rows_{layer}_{table}_{version}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")) \
-          .write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
-        rows = int(obs.get["rows"])
-        commit = self.spark.createDataFrame(
-            [(version, rows, key, dt.datetime.now(dt.timezone.utc).isoformat())], _LOG_SCHEMA)
+        return self.append_new(layer, table, df, [key])
+
+    def append_new(self, layer: str, table: str, df: DataFrame, keys: list[str]) -> int:
+        """Append the rows of several keys, none of them committed yet, with one write.
+
+        The rows go to a new part folder. The keys are committed to the table's log together and
+        only after the write succeeds. Returns rows written.
+        """
+        version, rows = self.stage(layer, table, df)
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        commit = self.spark.createDataFrame([(version, rows, key, now) for key in keys], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         return rows
 
@@ -252,7 +254,7 @@ class Warehouse:
         if log is None:
             return self.spark.createDataFrame([], schema)
         firsts = log.where(F.col("run_id").startswith(prefix)).groupBy("run_id").agg(F.min("version").alias("version")).collect()
-        paths = [f"{self.table_dir(layer, table)}/v={r['version']}" for r in firsts]
+        paths = [f"{self.table_dir(layer, table)}/v={v}" for v in sorted({r["version"] for r in firsts})]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
