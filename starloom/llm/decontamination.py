@@ -1,15 +1,16 @@
 """Find benchmark items that leaked into documents, edited copies included.
 
 The distance that counts is edit distance, which is costly to compute everywhere. The CGK
-embedding turns it into Hamming distance: a walk over the words emits the current word at
-every step, and a random bit of that word and step says whether to move on. Two texts that
-differ in a few edits soon walk in step again, so most of what they emit agrees. Repeated
-samples of a few steps then serve as hash keys. An item and a window of a document that
-share a key are compared exactly.
-
-Windows begin at every second word of a document. An item is indexed from each of its words
-on, so a leaked item meets many windows, each with several independent keys. An unedited
-copy always shares a key; among copies near the limit of similarity, well over nine in ten do.
+embedding turns it into Hamming distance: a walk over the characters emits the current one at
+every step, and a random bit of that character and step says whether to move on. What a short
+walk emits is a hash key. An item and a document that share the key of any of their
+characters may hold the same text there.
+
+Walks begin at every character of items and documents, and only those that end within the
+item count. So an unedited copy always shares a key, however short. An
+edited one does if about ten neighbouring characters survive somewhere: of copies with a fifth of
+their characters edited at random, or with a typo in every word, about 99 in 100 do.
+Edit distance of the surroundings, for all places at once, then leaves few to compare whole.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +31,30 @@ from starloom.llm.tables import read_table
 MIN_SIMILARITY = 0.8
 #: Shorter items can't be told from common phrases and are not looked for.
 MIN_ITEM_WORDS = 5
-WINDOW_STEP = 2
-WALKS = 3
-WALK_STEPS = 16
-KEYS_PER_WALK = 2
-SAMPLES_PER_KEY = 10
+#: A walk covers half as many characters on average, and as many at most.
+WALK_STEPS = 20
+#: Items with fewer characters have short walks. None has fewer than a short walk has steps.
+SHORT_ITEM = 60
+SHORT_WALK_STEPS = 8
+#: Of the 8 characters before and the 8 after a shared key, as many may differ.
+NEXT_EDITS = 8
+#: Characters around it that are compared then, and how many of them may differ.
+PIECE = 32
+PIECE_EDITS = 10
+PIECE_STEP = 16
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
+#: Characters whose keys are computed at once, and those of the texts searched together.
+CHARACTERS_AT_ONCE = 1 << 16
+TEXTS_AT_ONCE = 1 << 21
 
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _WORD_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-_FILTER_BITS = 20
+_LOW_BITS = np.uint32((1 << 20) - 1)
+_CLASSES = 61
 
-# The sampled steps of each key and their weights: fixed, so that every run finds the same.
-_random = np.random.default_rng(20240229)
-_SHIFTS = _random.permuted(np.tile(np.arange(64, dtype=np.uint64), (WALKS, 1)), axis=1)[:, :WALK_STEPS]
-_WEIGHTS = np.zeros((WALKS, KEYS_PER_WALK, WALK_STEPS), np.uint64)
-for _key in _WEIGHTS.reshape(-1, WALK_STEPS):
-    _steps = _random.choice(WALK_STEPS, SAMPLES_PER_KEY, replace=False)
-    _key[_steps] = _random.integers(1, 1 << 63, SAMPLES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Fixed, so that every run finds the same.
+_MIXERS = np.random.default_rng(20240229).integers(0, 1 << 31, 3, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def words(text: str | None) -> list[bytes]:
@@ -57,28 +62,52 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
-def _hashes(tokens: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+def _plain(text: str | None) -> str:
+    return b" ".join(words(text)).decode()
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each key in turn, its value for the windows that begin at ``starts``."""
-    padded = np.concatenate([hashes, np.zeros(WALK_STEPS + 1, np.uint64)])
-    for shifts, weights in zip(_SHIFTS, _WEIGHTS, strict=True):
-        at, keys = starts.astype(np.int64), np.zeros((KEYS_PER_WALK, len(starts)), np.uint64)
-        for step in range(WALK_STEPS):
-            word = padded[at]
-            for key in range(KEYS_PER_WALK):
-                if weights[key, step]:
-                    keys[key] += word * weights[key, step]
-            at += ((word >> shifts[step]) & np.uint64(1)).astype(np.int64)
-        yield from keys ^ (keys >> np.uint64(32))
+def _long_enough(text: str) -> bool:
+    size = text.count(" ") + 1
+    return size >= MIN_ITEM_WORDS and len(text) >= SHORT_WALK_STEPS
 
 
-def distance_within(item: bytes, text: bytes) -> int:
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def walk_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the short and the long walk from each character on.
+
+    The last ``WALK_STEPS`` characters only serve the walks of those before. Steps are taken
+    from last to first: a walk's key is its character and the key of the walk it goes on with.
+    """
+    first, second, weight = _MIXERS
+    emitted = (codes + np.uint32(1)) * first
+    emitted ^= emitted >> np.uint32(15)
+    emitted *= second
+    emitted ^= emitted >> np.uint32(13)
+    keys = short = np.zeros(len(codes), np.uint32)
+    for step in range(WALK_STEPS):
+        stays, moved = keys[:-1], keys[1:]
+        moves = emitted[:len(moved)] >> np.uint32(step)
+        moves &= np.uint32(1)
+        keys = moved - stays
+        keys *= moves
+        keys += stays
+        keys *= weight
+        keys += emitted[:len(moved)]
+        if step == SHORT_WALK_STEPS - 1:
+            short = keys
+    n = len(codes) - WALK_STEPS
+    return tuple(k[:n] ^ (k[:n] >> np.uint32(16)) for k in (short, keys))
+
+
+def distance_within(item: str | bytes, text: str | bytes) -> int:
     """Edit distance of ``item`` to the part of ``text`` that is nearest to it."""
+    if item in text:
+        return 0
     # Bit i of plus and minus: the distance grows or falls by 1 from row i to row i + 1.
-    at: dict[int, int] = {}
+    at: dict[str | int, int] = {}
     for i, c in enumerate(item):
         at[c] = at.get(c, 0) | 1 << i
     top, full = 1 << (len(item) - 1), (1 << len(item)) - 1
@@ -96,59 +125,158 @@ def distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def _eights(classes: np.ndarray) -> np.ndarray:
+    """Eight neighbouring bytes as one number, from each byte on but the last seven."""
+    return np.ndarray((len(classes) - 7,), np.uint64, np.ascontiguousarray(classes), strides=(1,)).copy()
+
+
+def _differing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many of eight bytes below 128 differ."""
+    return np.bitwise_count(((one ^ other) + np.uint64(0x7F7F7F7F7F7F7F7F)) & np.uint64(0x8080808080808080))
+
+
+class _Keys:
+    """Where in which item each key of one kind of walk occurs."""
+
+    def __init__(self, keys: np.ndarray, item: np.ndarray, start: np.ndarray):
+        low = keys & _LOW_BITS
+        order = np.argsort(low, kind="stable")
+        self.item, self.start = item[order], start[order]
+        self.times = np.bincount(low, minlength=int(_LOW_BITS) + 1).astype(np.int32)
+        self.first = np.cumsum(self.times, dtype=np.int32) - self.times
+        self.known = self.times > 0
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place in it and place in ``keys`` of all that is shared, a few others included."""
+        low = (keys & _LOW_BITS).astype(np.int64)
+        hits = self.known.take(low).nonzero()[0]
+        times, first = self.times[low[hits]], self.first[low[hits]]
+        found = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        return self.item[found], self.start[found], np.repeat(hits, times)
+
+
 class ItemIndex:
-    """The keys of a set of benchmark items, from each word of each item on."""
+    """The keys of a set of benchmark items, from each character of each item on."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [(i, w) for i, w in ((i, words(t)) for i, t in items) if len(w) >= MIN_ITEM_WORDS]
+        texts = [(i, t) for i, t in ((i, _plain(t)) for i, t in items) if _long_enough(t)]
         self.ids = [i for i, _ in texts]
-        self.words = [len(w) for _, w in texts]
-        self.texts = [b" ".join(w) for _, w in texts]
-        keys = []
-        for n, (_, w) in enumerate(texts):
-            starts = np.arange(len(w) - MIN_ITEM_WORDS + 1)
-            keys += [(k, np.full(len(starts), n), starts) for k in walk_keys(_hashes(w), starts)]
-        per_key = WALKS * KEYS_PER_WALK
-        self.tables = []
-        for k in range(per_key if texts else 0):
-            found, item, start = (np.concatenate(x) for x in zip(*keys[k::per_key], strict=True))
-            order = np.argsort(found, kind="stable")
-            may_hold = np.zeros(1 << _FILTER_BITS, bool)
-            may_hold[(found & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)] = True
-            self.tables.append((found[order], item[order], start[order], may_hold))
-
-    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """Items and the word at which each may begin, within a few words."""
-        found: set[tuple[int, int]] = set()
-        starts = np.arange(0, len(hashes), WINDOW_STEP)
-        for keys, (known, item, start, may_hold) in zip(walk_keys(hashes, starts), self.tables, strict=False):
-            hits = may_hold[(keys & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)].nonzero()[0]
-            first, last = (np.searchsorted(known, keys[hits], side) for side in ("left", "right"))
-            for hit, a, b in zip(starts[hits].tolist(), first.tolist(), last.tolist(), strict=True):
-                found.update((n, hit - s) for n, s in zip(item[a:b].tolist(), start[a:b].tolist(), strict=True))
-        return found
+        self.texts = [t for _, t in texts]
+        self.tables: list[tuple[int, _Keys]] = []
+        for kind in (0, 1):
+            found = [(k, np.full(len(k), n), at) for n, t in enumerate(self.texts)
+                     if (len(t) >= SHORT_ITEM) == kind for k, at in [_own_keys(t, kind)]]
+            if found:
+                self.tables.append((kind, _Keys(*(np.concatenate(x) for x in zip(*found, strict=True)))))
+        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.eights = _eights(np.pad((_codes("".join(self.texts)) % _CLASSES).astype(np.uint8), (0, 7)))
+        # For each piece of an item and each class of characters, the places that have it as bits.
+        counts = [max(0, len(t) - PIECE + PIECE_STEP - 1) // PIECE_STEP + 1 for t in self.texts]
+        self.first_piece = np.cumsum([0, *counts])
+        self.piece_start = np.zeros(self.first_piece[-1], np.int64)
+        self.piece_size = np.zeros(self.first_piece[-1], np.int64)
+        self.places = np.zeros((self.first_piece[-1], _CLASSES), np.uint32)
+        for n, text in enumerate(self.texts):
+            classes = _codes(text) % _CLASSES
+            for piece in range(self.first_piece[n], self.first_piece[n + 1]):
+                at = max(0, min((piece - self.first_piece[n]) * PIECE_STEP, len(text) - PIECE))
+                own = classes[at:at + PIECE]
+                self.piece_start[piece], self.piece_size[piece] = at, len(own)
+                np.bitwise_or.at(self.places[piece], own, np.uint32(1) << np.arange(len(own), dtype=np.uint32))
+
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, the place of a shared key in ``codes``, and where the item would begin there."""
+        padded = np.concatenate([codes, np.full(WALK_STEPS, ord("\n"), np.uint32)])
+        classes = np.pad((codes % _CLASSES).astype(np.uint8), 2 * PIECE)
+        eights = _eights(classes)
+        results = []
+        for begin in range(0, len(codes), CHARACTERS_AT_ONCE):
+            own = padded[begin:begin + CHARACTERS_AT_ONCE + WALK_STEPS]
+            keys = walk_keys(own)
+            found = [table.find(keys[kind]) for kind, table in self.tables]
+            item, start, at = (np.concatenate(x) for x in zip(*found, strict=True))
+            likely = self._goes_on(item, start, eights, at + begin + 2 * PIECE)
+            item, start, at = item[likely], start[likely], at[likely]
+            # The piece in whose middle the key lies. Keys of one piece and shift say the same.
+            piece = np.clip((start - PIECE // 2 + PIECE_STEP) // PIECE_STEP, 0, np.diff(self.first_piece)[item] - 1)
+            piece += self.first_piece[item]
+            shift = at - start + (1 << 31)
+            _, one = np.unique(piece << 32 | shift, return_index=True)
+            item, start, at, piece = item[one], start[one], at[one] + begin, piece[one]
+            near = self._near(piece, classes, at - start + self.piece_start[piece] + 2 * PIECE)
+            results.append((item[near], at[near], (at - start)[near]))
+        return tuple(np.concatenate(x) for x in zip(*results, strict=True))
+
+    def _goes_on(self, item: np.ndarray, start: np.ndarray, eights: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which shared keys have like characters before and after them, shifted by one at most."""
+        edits = np.zeros(len(item), np.uint8)
+        for aside in (-8, WALK_STEPS // 2):
+            place = np.clip(start + aside, 0, self.sizes[item] - 8)
+            own, there = self.eights[self.begins[item] + place], at + place - start
+            there = np.clip(there, 1, len(eights) - 2)
+            edits += reduce(np.minimum, (_differing(own, eights[there + shift]) for shift in (-1, 0, 1)))
+        return edits <= NEXT_EDITS
+
+    def _near(self, piece: np.ndarray, classes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Which pieces differ little from the text around ``begin``; as ``distance_within``, for all at once."""
+        places, one = self.places.ravel(), np.uint32(1)
+        row, top = piece * _CLASSES, (self.piece_size[piece] - 1).astype(np.uint32)
+        plus, minus = np.full(len(piece), 0xFFFFFFFF, np.uint32), np.zeros(len(piece), np.uint32)
+        distance = self.piece_size[piece].astype(np.int32)
+        best = distance.copy()
+        begin = np.clip(begin - PIECE_EDITS // 2, 0, max(0, len(classes) - PIECE - PIECE_EDITS))
+        for step in range(PIECE + PIECE_EDITS):
+            same = places[row + classes[begin + step]]
+            diagonal = (((same & plus) + plus) ^ plus) | same | minus
+            grows, falls = minus | ~(diagonal | plus), plus & diagonal
+            distance += ((grows >> top) & one).view(np.int32)
+            distance -= ((falls >> top) & one).view(np.int32)
+            grows, falls = grows << one, falls << one
+            plus, minus = falls | ~(diagonal | grows), grows & diagonal
+            np.minimum(best, distance, out=best)
+        return best <= PIECE_EDITS
 
     def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, float]]:
         """Row, item and similarity of each item that a text holds."""
-        tokens = [words(t) for t in texts]
-        ends = np.cumsum([len(w) for w in tokens])
+        group, size, first = [], 0, 0
+        for row, text in enumerate(texts):
+            group.append(_plain(text))
+            size += len(group[-1])
+            if size >= TEXTS_AT_ONCE or row == len(texts) - 1:
+                yield from self._leaks(group, first)
+                group, size, first = [], 0, row + 1
+
+    def _leaks(self, texts: list[str], first: int) -> Iterator[tuple[int, int, float]]:
+        codes = _codes("\n".join(texts))
+        if not self.texts or not len(codes):
+            return
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        item, at, begin = self.candidates(codes)
+        rows = np.searchsorted(begins, at, "right") - 1
         best: dict[tuple[int, int], float] = {}
-        tried = set()
-        for n, begin in self.candidates(_hashes([w for own in tokens for w in own])):
-            size = self.words[n]
+        tried: dict[tuple[int, int], list[int]] = {}
+        for n, row, place in zip(item.tolist(), rows.tolist(), (begin - begins[rows]).tolist(), strict=True):
+            size = len(self.texts[n])
             slack = int((1 - MIN_SIMILARITY) * size) + 2
-            # The middle of the place where the item may lie says whose text it is.
-            row = int(np.searchsorted(ends, min(max(0, begin + size // 2), ends[-1] - 1), "right"))
-            place = begin - int(ends[row] - len(tokens[row]))
-            if (row, n, place // slack) in tried or best.get((row, n)) == 1:
+            places = tried.setdefault((row, n), [])
+            if best.get((row, n)) == 1 or any(abs(place - p) <= slack for p in places):
                 continue
-            tried.add((row, n, place // slack))
-            text = b" ".join(tokens[row][max(0, place - 2 * slack):max(0, place + size + 2 * slack)])
-            similarity = 1 - distance_within(self.texts[n], text) / len(self.texts[n])
+            places.append(place)
+            text = texts[row][max(0, place - 2 * slack):max(0, place + size + 2 * slack)]
+            similarity = 1 - distance_within(self.texts[n], text) / size
             if similarity >= MIN_SIMILARITY:
                 best[row, n] = max(similarity, best.get((row, n), 0))
         for (row, n), similarity in sorted(best.items()):
-            yield row, self.ids[n], similarity
+            yield first + row, self.ids[n], similarity
+
+
+def _own_keys(text: str, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the walks that end within a text, and where they begin."""
+    # A walk that leaves the text emits what follows it.
+    one, other = (walk_keys(_codes(text + end * WALK_STEPS))[kind] for end in "\n\t")
+    at = (one == other).nonzero()[0]
+    return one[at], at
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:

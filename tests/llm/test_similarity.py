@@ -95,6 +95,23 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, documents):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_a_typo_in_every_other_word_are_found():
+    # The items and their misspelt copies are made up for this test.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=25))) for i in range(200)]
+
+    def misspelt(word):
+        at = rng.randrange(len(word))
+        return f"{word[:at]}z{word[at + 1:]}"
+
+    for every in (2, 3):
+        copies = [" ".join(misspelt(w) if n % every == 0 else w for n, w in enumerate(t.split())) for _, t in items]
+        texts = [" ".join([*rng.choices(words, k=31), copy, *rng.choices(words, k=30)]) for copy in copies]
+        found = [(row, item) for row, item, _ in decontamination.ItemIndex(items).leaks(texts)]
+        assert set(found) <= {(i, i) for i, _ in items} and len(found) >= 0.98 * len(items)
+
+
 @pytest.mark.parametrize("spread", [3, 300])
 def test_top_products_equal_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(neighbours, "CANDIDATES_PER_BLOCK", 150)
