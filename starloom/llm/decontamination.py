@@ -7,7 +7,7 @@ walk emits is a hash key. An item and a document that share the key of any of th
 characters may hold the same text there.
 
 Walks begin at every character of items and documents, and only those that end within the
-item count. So an unedited copy always shares a key, however short. An
+item count. So an unedited copy always shares a key, however short and in any script. An
 edited one does if about ten neighbouring characters survive somewhere: of copies with a fifth of
 their characters edited at random, or with a typo in every word, about 99 in 100 do.
 Edit distance of the surroundings, for all places at once, then leaves few to compare whole.
@@ -15,6 +15,7 @@ Edit distance of the surroundings, for all places at once, then leaves few to co
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -52,6 +53,9 @@ _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _WORD_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _LOW_BITS = np.uint32((1 << 20) - 1)
 _CLASSES = 61
+# Scripts without spaces: a word has about two characters in the first ones, four in the others.
+_IDEOGRAPHS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
 
 # Fixed, so that every run finds the same.
 _MIXERS = np.random.default_rng(20240229).integers(0, 1 << 31, 3, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -67,7 +71,7 @@ def _plain(text: str | None) -> str:
 
 
 def _long_enough(text: str) -> bool:
-    size = text.count(" ") + 1
+    size = text.count(" ") + 1 + len(_IDEOGRAPHS.findall(text)) / 2 + len(_UNSPACED.findall(text)) / 4
     return size >= MIN_ITEM_WORDS and len(text) >= SHORT_WALK_STEPS
 
 

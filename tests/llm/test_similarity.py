@@ -112,6 +112,17 @@ def test_copies_with_a_typo_in_every_other_word_are_found():
         assert set(found) <= {(i, i) for i, _ in items} and len(found) >= 0.98 * len(items)
 
 
+@pytest.mark.parametrize("item", [
+    "a b c d e", "who wrote the first novel", "name the largest moon of saturn", "中国的首都是哪里", "日本で一番高い山は何ですか",
+    "เมืองหลวงของประเทศไทยคือเมืองอะไร"])
+def test_exact_copies_of_short_items_are_found_anywhere(item):
+    index = decontamination.ItemIndex([(7, item)])
+    space = " " if " " in item else ""
+    texts = [f"{'x' * n}{space}{item}{space}{end}" for n in range(12) for end in ("", "yes", "qu'il", "中")]
+    assert list(index.leaks(texts)) == [(row, 7, 1.0) for row in range(len(texts))]
+    assert not list(index.leaks(["something else entirely", "", None]))
+
+
 @pytest.mark.parametrize("spread", [3, 300])
 def test_top_products_equal_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(neighbours, "CANDIDATES_PER_BLOCK", 150)
