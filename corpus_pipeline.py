@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, packing, pii, simhash, toxicity
-from starloom.llm.tables import read_table
+from starloom.llm.tables import read_table, settle
 from starloom.llm.tokens import default_tokenizer
 from starloom.session import checkpoint_dir
 
@@ -24,12 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id are one document and stay together. A null id never is the smallest.
+    Rows without an id come last, and among rows that share an id any one stays.
     """
-    groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = settle(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                     simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

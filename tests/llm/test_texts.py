@@ -106,6 +106,17 @@ def test_toxicity_reaches_unseen_misspellings(documents):
     assert toxicity.ToxicityModel(clean).score("zwoxxels") < 1e-9
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rows = [(None, "alone without an id"), (None, "twice without any id"), (None, "twice without any id"),
+            (None, "once with an id"), (5, "once with an id"), (4, "once with an id"),
+            (7, "copies that share their id"), (7, "copies that share their id"), (7, "another text of that id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [rows[0], rows[1], rows[5], rows[6], rows[8]], key=str)
+
+
 @pytest.mark.parametrize("rows", ["all", "none"])
 def test_pipeline_stages(spark, data_dir, rows):
     folder = f"{data_dir}/sf0.001"
