@@ -94,6 +94,20 @@ _NAMES |= {f"cc-{label}-{major}.{minor}": f"cc {form} {major} {minor}"
 _NAMES |= {f"cc-{label}-named": "creative commons " + " ".join(_CC_WORDS[w] for w in form.split())
            for label, form in _CC_FORMS.items()}
 _ABBREVIATED = ("gplv2", "gplv3", "lgplv2", "lgplv3", "agplv3", "gpl", "lgpl", "agpl", "cc0", "wtfpl", "cddl", "eupl")
+# Identifiers of the SPDX license list, without endings such as "only" and "or later".
+_IDENTIFIERS = """
+    0BSD AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0 Artistic-1.0 Artistic-2.0
+    Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1 CC-BY-1.0 CC-BY-2.0
+    CC-BY-2.5 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CC-BY-NC-1.0
+    CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-ND-1.0 CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0
+    CC-BY-ND-4.0 CC-BY-NC-SA-1.0 CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-1.0
+    CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 CECILL-2.1 CPL-1.0
+    ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ISC LGPL-2.0
+    LGPL-2.1 LGPL-3.0 LPPL-1.3c MIT MIT-0 MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0
+    OFL-1.1 OSL-3.0 PDDL-1.0 PSF-2.0 QPL-1.0 SSPL-1.0 Unlicense UPL-1.0 WTFPL X11 ZPL-2.1
+""".lower().split()
+# These also name software, so only an SPDX line or "licensed under" makes them licenses.
+_SOFTWARE = "curl ImageMagick Libpng OpenSSL PHP-3.01 PostgreSQL Python-2.0 Ruby Sleepycat Vim W3C Zlib".lower().split()
 _STATEMENTS = {
     "reserved": ("some rights reserved", "no rights reserved", "rights reserved worldwide"),
     "copyright": ("copyright c? (?:19|20)[0-9]{2}", "copyright by", "copyrighted material", "under copyright"),
@@ -107,9 +121,25 @@ _STATEMENTS = {
                      "licensed under", "licensed to", "licensed by"),
 }
 
+
+def _spelled(identifier: str) -> str:
+    """The phrase for an identifier in running text, such as "apache 2.0", "apache v2" and "apache version 2"."""
+    name, dash, version = identifier.rpartition("-")
+    if not dash or "." not in version:
+        return identifier.replace("-", " ")
+    major, *minor = version.split(".")
+    last = " ".join(f"{m}?" if m == "0" else m for m in minor)
+    return f"{name.replace('-', ' ')} version? {major}|v{major} {last}"
+
+
 RULES = (
     *PLACED_RULES,
     *(Rule(f"spdx license identifier {name}", name, 0) for name in _ABBREVIATED),
+    *(Rule(f"spdx license identifier {re.sub('[-.]', ' ', name)}", name, 0) for name in (*_IDENTIFIERS, *_SOFTWARE)),
+    Rule("spdx license identifier", "spdx", 0),
+    *(Rule(f"licensed|released|distributed|published|available under the? {_spelled(name)}", name, 1)
+      for name in _IDENTIFIERS),
+    *(Rule(f"licensed under the? {_spelled(name)}", name, 1) for name in _SOFTWARE),
     *(Rule(f"licensed|released|distributed|published|available under the? {phrase}", label, 1)
       for label, phrase in _NAMES.items()),
     *(Rule(f"licensed|released|distributed|published|available under the? {name}", name, 1) for name in _ABBREVIATED),

@@ -71,6 +71,17 @@ def test_licenses(documents):
         5: (5, 0, None, None, "", ""), 6: (4, 1, 0, 0, "cc-by", "cc-by")}
 
 
+def test_license_identifiers(documents):
+    expected = {
+        "// SPDX-License-Identifier: MIT": ("mit", 1.0), "# SPDX-License-Identifier: Apache-2.0": ("apache-2.0", 1.0),
+        "SPDX-License-Identifier: MPL-2.0 */": ("mpl-2.0", 1.0), "SPDX-License-Identifier: ISC": ("isc", 1.0),
+        "SPDX-License-Identifier: GPL-2.0-or-later": ("gpl-2.0", 1.0), "SPDX-License-Identifier: Rare-7": ("spdx", 1.0),
+        "Licensed under Apache 2.0.": ("apache-2.0", 0.9), "Licensed under MIT": ("mit", 0.9),
+        "Released under the BSD-3-Clause": ("bsd-3-clause", 0.9), "licensed under MPL v2": ("mpl-2.0", 0.9)}
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(documents(*expected)).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def _prose(syllables, rng, n=40):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
 
