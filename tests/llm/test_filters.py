@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import filter_audit, quality
+from starloom.llm import filter_audit, text_quality
 from starloom.llm.samples import fold
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,7 +76,7 @@ def test_measures_equal_plain_patterns():
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         runs = Counter(zip(words, words[1:], words[2:], strict=False))
         covered = {i + j for i in range(len(words) - 2) for j in range(3) if runs[tuple(words[i:i + 3])] > 1}
-        assert quality.measure(text.encode(), text.encode().split()) == (
+        assert text_quality.measure(text.encode(), text.encode().split()) == (
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
             sum(x in lines[:i] for i, x in enumerate(lines)), len(covered))
 
@@ -87,21 +87,21 @@ def test_quality_of_odd_rows(documents):
         return " ".join(rng.choice(["balo", "tire", "mo", "keso"]) + str(rng.randint(0, 99)) + end() for _ in range(60))
     def good(): return prose(str)
     def bad(): return prose(lambda: rng.choice(["###", "&&&", ""]))
-    model = quality.QualityModel([t for _ in range(60) for t in ((good(), 1), (bad(), 0))], {0: 60, 1: 60})
+    model = text_quality.QualityModel([t for _ in range(60) for t in ((good(), 1), (bad(), 0))], {0: 60, 1: 60})
     texts = [None, "", "too short", good(), bad(), good() * 3000, "same three words " * 40]
-    found = {r.doc_id: r for r in quality.judge_quality(documents(*texts), model).collect()}
+    found = {r.doc_id: r for r in text_quality.judge_quality(documents(*texts), model).collect()}
     assert [found[i].kept for i in range(7)] == [False, False, False, True, False, False, False]
     assert [found[i].base_failed for i in range(7)] == [True, True, True, False, False, True, True]
-    untrained = quality.QualityModel([("a", 1)], {0: 0, 1: 1})
-    assert [r.kept for r in quality.judge_quality(documents(bad(), ids=[None]), untrained).collect()] == [True]
+    untrained = text_quality.QualityModel([("a", 1)], {0: 0, 1: 1})
+    assert [r.kept for r in text_quality.judge_quality(documents(bad(), ids=[None]), untrained).collect()] == [True]
 
 
 def test_long_texts_are_read_in_pieces(monkeypatch):
     text = "".join(random.Random(8).choices("abcé 中", k=500))
-    whole = [sorted(p.tolist()) for _, p in quality.features(text, text.encode().split())]
-    monkeypatch.setattr(quality, "CHUNK", 64)
+    whole = [sorted(p.tolist()) for _, p in text_quality.features(text, text.encode().split())]
+    monkeypatch.setattr(text_quality, "CHUNK", 64)
     pieces = {}
-    for kind, places in quality.features(text, text.encode().split()):
+    for kind, places in text_quality.features(text, text.encode().split()):
         pieces.setdefault(kind, []).extend(places.tolist())
     assert [sorted(p) for p in pieces.values()] == whole
 
@@ -109,8 +109,8 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
 def test_held_out_quality(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held_out = fold("doc_id", 5) == 0
-    model = quality.train_on(docs, labels.filter(~held_out))
-    judged = quality.judge_quality(docs, model).filter("not base_failed").join(labels.filter(held_out), "doc_id")
+    model = text_quality.train_on(docs, labels.filter(~held_out))
+    judged = text_quality.judge_quality(docs, model).filter("not base_failed").join(labels.filter(held_out), "doc_id")
     right, n, guess, true = judged.agg(F.count_if(F.col("kept") == (F.col("quality") == 1)), F.count("*"),
                                        F.avg("probability"), F.avg("quality")).first()
     assert right >= 0.98 * n and abs(guess - true) < 0.03
@@ -120,4 +120,4 @@ def test_held_out_quality(spark, data_dir):
 def test_quality_of_empty_tables(spark, documents, table):
     docs = documents("one two three") if table == "labels" else documents("x").limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert quality.judge_quality(docs, quality.train_on(docs, labels)).count() == docs.count()
+    assert text_quality.judge_quality(docs, text_quality.train_on(docs, labels)).count() == docs.count()
