@@ -17,7 +17,7 @@ from starloom.plans import gold, incremental, quality, refresh, reports, silver
 from starloom.session import build_session
 from starloom.sources import extracts
 
-_MODULES = (silver, gold, reports, quality, extracts, incremental)
+_MODULES = (silver, gold, refresh, reports, quality, extracts, incremental)
 
 
 def available_reports() -> dict:

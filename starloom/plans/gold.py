@@ -274,10 +274,6 @@ class StarSchema:
             self.clean_sales, self.dim_products_current, self.dim_customer))
 
 
-def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_customer
-
-
 def dim_customer_current(customers: DataFrame) -> DataFrame:
     """The customer dimension with one row per customer id, the one with the smallest key."""
     return customers.join(customer_key_per_id(customers), ["customer_id", "customer_key"], "left_semi") \
@@ -288,18 +284,10 @@ def dim_customer_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_customer_current(StarSchema(spark, source_dir).dim_customer)
 
 
-def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_products
-
-
 def dim_products_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).dim_products_current
 
 
-def fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).fact_sales
-
-
 def fact_sales_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).fact_sales_current
 

@@ -104,19 +104,22 @@ def run_silver(wh: Warehouse, as_of, run_id: str, audit: list[tuple],
     return replace_in_order(wh, "silver", builds, run_id, audit)
 
 
-def run_gold(wh: Warehouse, run_id: str, audit: list[tuple]) -> list[tuple[str, int]]:
+def run_gold(wh: Warehouse, run_id: str, audit: list[tuple], tables: tuple[str, ...] = GOLD_TABLES,
+             cleansed: dict[str, DataFrame] | None = None) -> list[tuple[str, int]]:
     """Write both dimensions and the fact built from them, then publish all three at once.
 
-    A failure in any of them leaves the whole published star schema as it was.
+    A failure in any of them leaves the whole published star schema as it was. ``tables`` may
+    name a single dimension. The input is stored silver, unless ``cleansed`` gives other tables.
     """
-    s = {n: wh.read("silver", n) for n in silver.SILVER_STEPS}
-    return publish_together(wh, "gold", {
+    s = cleansed or {n: wh.read("silver", n) for n in silver.SILVER_STEPS}
+    builds = {
         "dim_customer": lambda written: gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"],
                                                           s["erp_loc_a101"]),
         "dim_products": lambda written: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
         "fact_sales": lambda written: gold.fact_sales(s["crm_sales_details"], written("dim_products"),
                                                       written("dim_customer")),
-    }, run_id, audit)
+    }
+    return publish_together(wh, "gold", {t: builds[t] for t in tables}, run_id, audit)
 
 
 def publish_gold_views(wh: Warehouse, database: str = "sales_mart") -> dict[str, str]:
@@ -229,6 +232,73 @@ def resume_failed_refresh(spark: SparkSession, source_dir: str, wh: Warehouse,
 
 # Jobs over the raw tables under ``source_dir``, writing to the session's warehouse.
 
+def _store_cleansed(spark: SparkSession, source_dir: str, table: str, warehouse: str | None,
+                    as_of) -> DataFrame:
+    """Replace one silver table by its cleansed raw table; returns the stored rows."""
+    wh, as_of = warehouse_for(spark, source_dir, warehouse), silver.resolve_as_of(as_of)
+    build = {table: lambda: silver.SILVER_STEPS[table](read_source(spark, source_dir, table), as_of)}
+    _audited(wh, lambda run_id, audit: replace_in_order(wh, "silver", build, run_id, audit))
+    return wh.read("silver", table)
+
+
+def clean_customers_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                        as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "crm_cust_info", warehouse, as_of)
+
+
+def clean_products_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                       as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "crm_prd_info", warehouse, as_of)
+
+
+def clean_sales_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                    as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "crm_sales_details", warehouse, as_of)
+
+
+def clean_demographics_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                           as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "erp_cust_az12", warehouse, as_of)
+
+
+def clean_locations_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                        as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "erp_loc_a101", warehouse, as_of)
+
+
+def clean_categories_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                         as_of=None) -> DataFrame:
+    return _store_cleansed(spark, source_dir, "erp_px_cat_g1v2", warehouse, as_of)
+
+
+def _publish(spark: SparkSession, source_dir: str, table: str, warehouse: str | None, as_of) -> DataFrame:
+    """Publish a gold table built from the raw sources; returns the stored rows.
+
+    Sales refer to the keys of both dimensions, so once a fact is published, the three tables
+    are only ever replaced together.
+    """
+    wh, star = warehouse_for(spark, source_dir, warehouse), gold.StarSchema(spark, source_dir, as_of)
+    alone = table != "fact_sales" and not wh.exists("gold", "fact_sales")
+    cleansed = {n: star.silver(n) for n in silver.SILVER_STEPS}
+    _audited(wh, lambda run_id, audit: run_gold(wh, run_id, audit, (table,) if alone else GOLD_TABLES, cleansed))
+    return wh.read("gold", table)
+
+
+def dim_customer_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                     as_of=None) -> DataFrame:
+    return _publish(spark, source_dir, "dim_customer", warehouse, as_of)
+
+
+def dim_products_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                     as_of=None) -> DataFrame:
+    return _publish(spark, source_dir, "dim_products", warehouse, as_of)
+
+
+def fact_sales_job(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                   as_of=None) -> DataFrame:
+    return _publish(spark, source_dir, "fact_sales", warehouse, as_of)
+
+
 def load_bronze_job(spark: SparkSession, source_dir: str, warehouse: str | None = None
                     ) -> DataFrame:
     return load_bronze(spark, source_dir, warehouse_for(spark, source_dir, warehouse))

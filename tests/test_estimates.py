@@ -80,8 +80,16 @@ def test_incremental_gold_refresh_keeps_keys_and_adds_each_file_once(spark, data
     wh = Warehouse(spark, str(tmp_path / "wh"))
     as_of = dt.datetime(2024, 6, 30, 8, 0, 0)
     refresh.refresh_warehouse(spark, small, wh, as_of)
-    before = {tuple(r[1:]): r[0] for r in wh.read("gold", "dim_customer")
-              .select("customer_key", "customer_id", "country", "birth_date", "gender").collect()}
+    natural = ("customer_id", "country", "birth_date", "gender")
+
+    def keys_by_customer():
+        # Two rows of a customer may agree in all of these, so each has a set of keys.
+        found = {}
+        for key, *values in wh.read("gold", "dim_customer").select("customer_key", *natural).collect():
+            found.setdefault(tuple(values), set()).add(key)
+        return found
+
+    before = keys_by_customer()
     lines = read_extract_lines(spark, small)
     incremental.append_sales_files(wh, lines, as_of)
     incremental.upsert_customer_files(wh, spark.read.parquet(f"{small}/crm_cust_info.parquet"),
@@ -90,9 +98,8 @@ def test_incremental_gold_refresh_keeps_keys_and_adds_each_file_once(spark, data
     after = wh.read("gold", "dim_customer")
     keys = [r.customer_key for r in after.select("customer_key").collect()]
     assert len(keys) == len(set(keys))
-    kept = {tuple(r[1:]): r[0] for r in after.select(
-        "customer_key", "customer_id", "country", "birth_date", "gender").collect()}
-    assert all(kept.get(k) == v for k, v in before.items() if k in kept)
+    kept = keys_by_customer()
+    assert all(v <= kept[k] for k, v in before.items() if k in kept)
     increments = wh.read_appended("silver", incremental.SALES_INCREMENTS,
                                   incremental.INCREMENTAL_SALES_SCHEMA).count()
     assert first["fact_sales"].rows_added >= increments

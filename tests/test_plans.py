@@ -24,8 +24,14 @@ def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-JOBS = [silver.clean_sales_job, silver.clean_customers_job, silver.clean_products_job,
-        silver.clean_locations_job, reports.monthly_revenue_by_category_job,
+def _cleansed(table):
+    def job(spark, source_dir):
+        return StarSchema(spark, source_dir).silver(table)
+    job.__name__ = table
+    return job
+
+
+JOBS = [*map(_cleansed, silver.SILVER_STEPS), reports.monthly_revenue_by_category_job,
         reports.customer_report_job, reports.sales_rollup_country_category_job,
         reports.cohort_retention_job, reports.product_pairs_in_orders_job,
         quality.source_profile_job, quality.repair_impact_report_job,
