@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import argparse
 
-from starloom.plans import gold, incremental, quality, refresh, reports, silver
+from starloom.plans import (
+    baskets, gold, incremental, purchase_patterns, quality, refresh, reports, same_person, silver,
+)
 from starloom.session import build_session
 from starloom.sources import extracts
 
-_MODULES = (silver, gold, refresh, reports, quality, extracts, incremental)
+_MODULES = (silver, gold, refresh, reports, quality, extracts, incremental, baskets,
+            purchase_patterns, same_person)
 
 
 def available_reports() -> dict:

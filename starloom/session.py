@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow raises, as in the source
@@ -43,6 +46,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where it is installed for the calling process."""
+    installed, workers = str(Path(__file__).parents[1]), spark.sparkContext.environment
+    paths = workers.get("PYTHONPATH", "").split(os.pathsep)
+    if installed not in paths:
+        workers["PYTHONPATH"] = os.pathsep.join(filter(None, [installed, *paths]))
+
+
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of Parquet input.
 
