@@ -290,94 +290,3 @@ def dim_products_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).fact_sales_current
-
-
-# The gold tables in DuckDB SQL, as common table expressions over the cleansed
-# CTEs of ``silver.SILVER_SQL``. Tests compare the Spark builds with them.
-GOLD_SQL = """
-customer_rows AS (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number, ci.cst_firstname AS first_name,
-         ci.cst_lastname AS last_name, la.cntry AS country, ci.cst_material_status AS martial_status,
-         coalesce(nullif(ci.cst_gndr, 'n/a'), ca.gen, 'n/a') AS gender, ca.bdate AS birth_date,
-         ci.cst_create_date AS create_date
-  FROM clean_customers ci
-  LEFT JOIN clean_demographics ca ON upper(rtrim(ci.cst_key, ' ')) = upper(rtrim(ca.cid, ' '))
-  LEFT JOIN clean_locations la ON upper(rtrim(ci.cst_key, ' ')) = upper(rtrim(la.cid, ' '))
-),
-dim_customer AS (
-  SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, country NULLS FIRST,
-                                     birth_date NULLS FIRST, gender NULLS FIRST) AS customer_key, *
-  FROM customer_rows
-),
-customer_key_per_id AS (
-  SELECT customer_id, min(customer_key) AS customer_key FROM dim_customer GROUP BY customer_id
-),
-product_rows AS (
-  SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
-         pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory, pc.maintenance,
-         pn.prd_cost AS cost, pn.prd_line AS product_line, pn.prd_start_dt AS start_date
-  FROM clean_products pn
-  LEFT JOIN clean_categories pc ON upper(rtrim(pn.cat_id, ' ')) = upper(rtrim(pc.id, ' '))
-),
-dim_products AS (
-  SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-                                     product_id NULLS FIRST, category NULLS FIRST,
-                                     subcategory NULLS FIRST, maintenance NULLS FIRST) AS product_key, *
-  FROM product_rows
-),
-category_per_id AS (
-  SELECT ck, cat, subcat, maintenance
-  FROM (SELECT upper(rtrim(id, ' ')) AS ck, cat, subcat, maintenance,
-               row_number() OVER (PARTITION BY upper(rtrim(id, ' '))
-                                  ORDER BY cat NULLS LAST, subcat NULLS LAST, maintenance NULLS LAST) AS rn
-        FROM clean_categories) t
-  WHERE rn = 1
-),
-current_products AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-         p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance,
-         p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM (SELECT *, row_number() OVER (PARTITION BY upper(rtrim(prd_key, ' '))
-                                     ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST) AS rn
-        FROM clean_products WHERE prd_end_dt IS NULL) p
-  LEFT JOIN category_per_id c ON upper(rtrim(p.cat_id, ' ')) = c.ck
-  WHERE p.rn = 1
-),
-dim_products_current AS (
-  SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-                                     product_id NULLS FIRST) AS product_key, *
-  FROM current_products
-),
-fact_sales AS (
-  SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-         sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-         sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price
-  FROM clean_sales sd
-  LEFT JOIN dim_products pr ON upper(rtrim(sd.sls_prd_key, ' ')) = upper(rtrim(pr.product_number, ' '))
-  LEFT JOIN dim_customer cu ON sd.sls_cust_id = cu.customer_id
-),
-fact_sales_current AS (
-  SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-         sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-         sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price
-  FROM clean_sales sd
-  LEFT JOIN dim_products_current pr ON upper(rtrim(sd.sls_prd_key, ' ')) = upper(rtrim(pr.product_number, ' '))
-  LEFT JOIN customer_key_per_id cu ON sd.sls_cust_id = cu.customer_id
-)"""
-
-
-def warehouse_sql(body: str, as_of=None) -> str:
-    """A full DuckDB query over the raw tables: params, silver and gold CTEs, then ``body``."""
-    from starloom.plans.silver import SILVER_SQL, params_sql
-    head = f"WITH {params_sql(as_of)}, {SILVER_SQL}, {GOLD_SQL}"
-    stripped = body.lstrip()
-    if stripped[:5].upper() == "WITH ":
-        return f"{head},\n{stripped[5:]}"
-    return f"{head}\n{body}"
-
-
-DIM_CUSTOMER_SQL = "SELECT * FROM dim_customer"
-DIM_PRODUCTS_SQL = "SELECT * FROM dim_products"
-DIM_PRODUCTS_CURRENT_SQL = "SELECT * FROM dim_products_current"
-FACT_SALES_SQL = "SELECT * FROM fact_sales"
-FACT_SALES_CURRENT_SQL = "SELECT * FROM fact_sales_current"

@@ -265,33 +265,16 @@ def late_extract_lines_job(spark: SparkSession, source_dir: str,
     return extracts.late_extract_lines(extracts.cleansed_extract_sales(lines), max_delay_days)
 
 
-# DuckDB SQL of the incremental results over the raw tables, for tests with a fixed
-# ``as_of`` (the ``params`` CTE); the extract CTEs come from ``extracts.EXTRACT_LINES_SQL``.
-CLEANSED_EXTRACT_SALES_SQL = """
-cleansed_extract_sales AS (
-  SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id,
-         CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
-              ELSE CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-         CASE WHEN sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 THEN NULL
-              ELSE CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-         CASE WHEN sls_due_dt = 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 THEN NULL
-              ELSE CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-                   THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
-         sls_quantity,
-         CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-                   ELSE sls_price END AS INTEGER) AS sls_price
-  FROM extract_sales)"""
-
-LATE_EXTRACT_LINES_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {CLEANSED_EXTRACT_SALES_SQL}
+# DuckDB SQL of the incremental results over the raw tables and two cleansed ones: ``clean_sales``
+# and ``cleansed_extract_sales``. ``params`` has the load time ``as_of``.
+LATE_EXTRACT_LINES_SQL = """
 SELECT file_name, line_no, sls_ord_num, sls_order_dt AS order_date, file_date,
        CAST(datediff('day', sls_order_dt, file_date) AS INTEGER) AS days_late
-FROM (SELECT *, CAST(strptime(regexp_extract(file_name, '_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE) AS file_date
+FROM (SELECT *, CAST(strptime(regexp_extract(file_name, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS file_date
       FROM cleansed_extract_sales WHERE sls_order_dt IS NOT NULL) t
 WHERE datediff('day', sls_order_dt, file_date) > 30"""
 
-INCREMENTAL_SALES_LOAD_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {CLEANSED_EXTRACT_SALES_SQL},
-sales_files AS (
+INCREMENTAL_SALES_LOAD_SQL = """WITH sales_files AS (
   SELECT DISTINCT file_name FROM extract_lines WHERE starts_with(file_name, 'sales_details_')),
 loaded_files AS (
   SELECT f.file_name FROM sales_files f
@@ -303,31 +286,6 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
        sls_quantity, sls_price, (SELECT as_of FROM params), file_name
 FROM cleansed_extract_sales WHERE file_name IN (SELECT file_name FROM loaded_files)"""
 
-UPSERT_CUSTOMERS_FROM_EXTRACTS_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL},
-bronze_best AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
-             cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
-             cst_material_status NULLS FIRST, cst_gndr NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL) t WHERE rn = 1),
-candidates AS (
-  SELECT *, 0 AS is_file, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no FROM bronze_best
-  UNION ALL
-  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_material_status, cst_gndr, cst_create_date,
-         1, file_name, line_no
-  FROM extract_customers WHERE cst_id IS NOT NULL),
-winners AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date IS NOT NULL DESC,
-             cst_create_date DESC, is_file DESC, file_name DESC, line_no DESC) AS rn
-    FROM candidates) t WHERE rn = 1)
-SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-       CASE upper(trim(cst_material_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
-            ELSE 'n/a' END AS cst_material_status,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-       cst_create_date, (SELECT as_of FROM params) AS dwh_create_date
-FROM winners"""
-
 
 # --- gold refresh after incremental merges ------------------------------------
 

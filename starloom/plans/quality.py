@@ -166,28 +166,6 @@ def sales_rule_violations(raw_sales: DataFrame) -> DataFrame:
     return _stack(counts, "rule", "rows", list(rules))
 
 
-SALES_RULE_VIOLATIONS_SQL = """
-WITH d AS (
-  SELECT *,
-    CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
-         ELSE CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS o,
-    CASE WHEN sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 THEN NULL
-         ELSE CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS s,
-    CASE WHEN sls_due_dt = 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 THEN NULL
-         ELSE CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS du
-  FROM crm_sales_details)
-SELECT 'order_date_invalid' AS rule, count(*) FILTER (WHERE o IS NULL) AS rows FROM d
-UNION ALL SELECT 'ship_date_invalid', count(*) FILTER (WHERE s IS NULL) FROM d
-UNION ALL SELECT 'due_date_invalid', count(*) FILTER (WHERE du IS NULL) FROM d
-UNION ALL SELECT 'ship_before_order', count(*) FILTER (WHERE s < o) FROM d
-UNION ALL SELECT 'ship_after_due', count(*) FILTER (WHERE s > du) FROM d
-UNION ALL SELECT 'amount_missing', count(*) FILTER (WHERE sls_sales IS NULL OR sls_sales <= 0) FROM d
-UNION ALL SELECT 'amount_mismatch', count(*) FILTER (WHERE sls_sales > 0 AND sls_quantity IS NOT NULL
-    AND sls_price IS NOT NULL AND sls_sales <> sls_quantity * abs(sls_price)) FROM d
-UNION ALL SELECT 'price_missing', count(*) FILTER (WHERE sls_price IS NULL OR sls_price <= 0) FROM d
-UNION ALL SELECT 'quantity_not_positive', count(*) FILTER (WHERE sls_quantity IS NULL OR sls_quantity <= 0) FROM d"""
-
-
 def orphan_sales_lines(sales: DataFrame, products: DataFrame,
                        customers: DataFrame) -> DataFrame:
     """Cleansed sales lines whose product number or customer id is unknown to the CRM.
@@ -428,33 +406,6 @@ def repair_impact_report(raw_sales: DataFrame) -> DataFrame:
     return one.select(F.explode(F.array(*items)).alias("_r")).select("_r.*")
 
 
-REPAIR_IMPACT_REPORT_SQL = """
-WITH r AS (
-  SELECT sls_sales AS raw_amount,
-         CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-              THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS clean_amount,
-         sls_price AS raw_price,
-         CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-              ELSE sls_price END AS clean_price,
-         sls_order_dt IS NOT NULL AND (sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8
-           OR try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') IS NULL) AS o_nulled,
-         sls_ship_dt IS NOT NULL AND (sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8
-           OR try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') IS NULL) AS s_nulled,
-         sls_due_dt IS NOT NULL AND (sls_due_dt = 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8
-           OR try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') IS NULL) AS d_nulled
-  FROM crm_sales_details)
-SELECT 'amount_replaced' AS repair, count(*) FILTER (WHERE raw_amount IS DISTINCT FROM clean_amount) AS rows,
-       CAST(sum(raw_amount) FILTER (WHERE raw_amount IS DISTINCT FROM clean_amount) AS BIGINT) AS raw_total,
-       CAST(sum(clean_amount) FILTER (WHERE raw_amount IS DISTINCT FROM clean_amount) AS BIGINT) AS clean_total
-FROM r
-UNION ALL SELECT 'price_replaced', count(*) FILTER (WHERE raw_price IS DISTINCT FROM clean_price),
-       CAST(sum(raw_price) FILTER (WHERE raw_price IS DISTINCT FROM clean_price) AS BIGINT),
-       CAST(sum(clean_price) FILTER (WHERE raw_price IS DISTINCT FROM clean_price) AS BIGINT) FROM r
-UNION ALL SELECT 'order_date_nulled', count(*) FILTER (WHERE o_nulled), NULL, NULL FROM r
-UNION ALL SELECT 'ship_date_nulled', count(*) FILTER (WHERE s_nulled), NULL, NULL FROM r
-UNION ALL SELECT 'due_date_nulled', count(*) FILTER (WHERE d_nulled), NULL, NULL FROM r"""
-
-
 # Jobs over the raw tables under ``source_dir``.
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -338,20 +338,19 @@ def resume_failed_refresh_job(spark: SparkSession, source_dir: str,
                                  as_of)
 
 
-# Row counts the refresh jobs report, in DuckDB SQL over the raw tables (the
-# silver and gold CTEs come from ``gold.warehouse_sql``).
+# Row counts the refresh jobs report, in DuckDB SQL over the raw, cleansed and gold tables.
 LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {n}" for n in SOURCE_TABLES)
 
-_SILVER_CTES = dict(zip(silver.SILVER_STEPS, (
+_SILVER_NAMES = dict(zip(silver.SILVER_STEPS, (
     "clean_customers", "clean_products", "clean_sales", "clean_demographics",
     "clean_locations", "clean_categories")))
 
 LOAD_SILVER_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {c}" for n, c in _SILVER_CTES.items())
+    f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {c}" for n, c in _SILVER_NAMES.items())
 
 REFRESH_WAREHOUSE_SQL = "\nUNION ALL\n".join(
     [f"SELECT 'bronze' AS layer, '{n}' AS table_name, count(*) AS rows FROM {n}"
      for n in SOURCE_TABLES]
-    + [f"SELECT 'silver', '{n}', count(*) FROM {c}" for n, c in _SILVER_CTES.items()]
+    + [f"SELECT 'silver', '{n}', count(*) FROM {c}" for n, c in _SILVER_NAMES.items()]
     + [f"SELECT 'gold', '{n}', count(*) FROM {n}" for n in GOLD_TABLES])

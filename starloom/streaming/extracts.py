@@ -153,13 +153,11 @@ def streamed_customers(wh: Warehouse, as_of=None) -> DataFrame:
     return wh.read("silver", "crm_cust_info")
 
 
-# DuckDB SQL of the final stream results over ``extract_lines`` (the extract CTEs
-# come from ``sources.extracts.EXTRACT_LINES_SQL``): the batch result that the
-# streams must equal however the stream is cut into batches.
-STREAM_SALES_EXTRACTS_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {incremental.CLEANSED_EXTRACT_SALES_SQL}
-SELECT * FROM cleansed_extract_sales"""
+# DuckDB SQL of the final stream results over ``cleansed_extract_sales``, the cleansed lines of all
+# files at once: the streams must equal it however they are cut into batches.
+STREAM_SALES_EXTRACTS_SQL = "SELECT * FROM cleansed_extract_sales"
 
-STREAMING_DAILY_SALES_SQL = f"""WITH {extracts.EXTRACT_LINES_SQL}, {incremental.CLEANSED_EXTRACT_SALES_SQL}
+STREAMING_DAILY_SALES_SQL = """
 SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS sales_amount,
        CAST(sum(sls_quantity) AS BIGINT) AS quantity
 FROM cleansed_extract_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
