@@ -15,12 +15,13 @@ import argparse
 
 from starloom.plans import (
     baskets, gold, incremental, purchase_patterns, quality, refresh, reports, same_person, silver,
+    similar_customers,
 )
 from starloom.session import build_session
 from starloom.sources import extracts
 
 _MODULES = (silver, gold, refresh, reports, quality, extracts, incremental, baskets,
-            purchase_patterns, same_person)
+            purchase_patterns, same_person, similar_customers)
 
 
 def available_reports() -> dict:

@@ -1,4 +1,4 @@
-"""Record linkage, basket and sequence mining against plain evaluation of small tables."""
+"""Record linkage, basket and sequence mining and set similarity against plain evaluation of small tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import datetime as dt
 import itertools
 import random
 from collections import defaultdict
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import baskets, purchase_patterns, same_person
+from starloom.plans import baskets, purchase_patterns, same_person, similar_customers
 
 CUSTOMER = ("customer_id long, first_name string, last_name string, birth_date date, gender string, "
             "martial_status string, country string")
@@ -128,3 +130,17 @@ def test_patterns_equal_trying_all_orders(spark):
         assert sorted((tuple(r.pattern), r.customers, r.follow_share) for r in found.collect()) == sorted(expected)
         assert max(len(p) for p, _, _ in expected) > 2
     assert purchase_patterns.next_purchase_patterns(spark.createDataFrame([], "customer long, day date, item string")).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0.2, 0.5, 0.6, 1.0])
+def test_similar_customers_equal_comparing_all(spark, monkeypatch, limit):
+    monkeypatch.setattr(similar_customers, "BUYERS_PER_GROUP", 7)
+    rng = random.Random(8)
+    sets = {c: set(rng.choices(range(60), weights=[200 / (i + 1) for i in range(60)], k=rng.choice([1, 2, 5, 12, 30])))
+            for c in range(150)}
+    sets |= {200: set(range(60)), 201: {100}, 202: set(sets[3]), 203: {0, 1, 2, 3, 4}, 204: {0}}
+    expected = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in itertools.combinations(sets.items(), 2)
+                if len(x & y) >= Fraction(str(limit)) * len(x | y)]
+    rows = [(c, f"p{p}") for c, own in sets.items() for p in own] * 2 + [(None, "p1"), (5, None)]
+    found = similar_customers.similar_customers(spark.createDataFrame(rows, "customer long, product string").repartition(3), limit)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
