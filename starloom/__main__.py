@@ -14,14 +14,14 @@ from __future__ import annotations
 import argparse
 
 from starloom.plans import (
-    baskets, gold, incremental, purchase_patterns, quality, refresh, reports, same_person, silver,
-    similar_customers,
+    baskets, change_points, customer_counts, gold, incremental, purchase_patterns, quality, refresh, reports,
+    same_person, silver, similar_customers, timelines,
 )
 from starloom.session import build_session
 from starloom.sources import extracts
 
-_MODULES = (silver, gold, refresh, reports, quality, extracts, incremental, baskets,
-            purchase_patterns, same_person, similar_customers)
+_MODULES = (silver, gold, refresh, reports, quality, extracts, incremental, baskets, change_points,
+            customer_counts, purchase_patterns, same_person, similar_customers, timelines)
 
 
 def available_reports() -> dict:
