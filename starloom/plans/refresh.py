@@ -16,7 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import gold, silver
+from starloom.plans import gold, incremental, silver
 from starloom.schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES
 from starloom.sources.csv import read_csv_source
 from starloom.sources.raw import read_source
@@ -125,12 +125,13 @@ def run_gold(wh: Warehouse, run_id: str, audit: list[tuple], tables: tuple[str,
 def publish_gold_views(wh: Warehouse, database: str = "sales_mart") -> dict[str, str]:
     """Give the star schema fixed SQL names that always show the latest finished refresh.
 
-    Publish once: the views find new versions by themselves. Returns the full name of each table.
+    Sales that extract files added since then are included. Publish once: the views find new
+    versions by themselves. Returns the full name of each table.
     """
     wh.create_database(database)
     names = {table: f"`{database}`.`{table}`" for table in GOLD_TABLES}
     for table, name in names.items():
-        wh.create_view("gold", table, name)
+        wh.create_view("gold", table, name, incremental.FACT_INCREMENTS if table == "fact_sales" else None)
     return names
 
 

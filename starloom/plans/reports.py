@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions import calendar_months, compare_key, completed_years, month_start
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
-from starloom.plans import refresh
+from starloom.plans import incremental, refresh
 from starloom.plans.gold import StarSchema, customer_rows
 from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import Warehouse
@@ -1072,9 +1072,12 @@ def category_share_of_sales_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def check_published_gold(wh: Warehouse) -> DataFrame:
-    """The five checks over the star schema and the silver sales that a warehouse holds."""
-    return gold_integrity_check(*[wh.read("gold", t) for t in refresh.GOLD_TABLES],
-                                wh.read("silver", "crm_sales_details"))
+    """The five checks over the star schema and the silver sales that a warehouse holds.
+
+    Sales added by extract files count in both.
+    """
+    return gold_integrity_check(wh.read("gold", "dim_customer"), wh.read("gold", "dim_products"),
+                                incremental.fact_with_increments(wh), incremental.silver_sales_with_increments(wh))
 
 
 def gold_integrity_check_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

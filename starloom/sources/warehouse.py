@@ -167,15 +167,24 @@ class Warehouse:
         folder = self.table_dir(layer, table)
         return self.spark.read.option("basePath", folder).parquet(*[f"{folder}/v={r.version}" for r in commits])
 
-    def create_view(self, layer: str, table: str, name: str) -> None:
+    def create_view(self, layer: str, table: str, name: str, increments: str | None = None) -> None:
         """Name a table that ``commit_together`` publishes by a catalog view.
 
         The view looks up the newest commit whenever it is read. So it never needs renewal, and
-        views of tables published together change at the same moment.
+        views of tables published together change at the same moment. ``increments`` names a
+        table of rows appended since, under keys that start with the version they belong to.
         """
-        columns = ", ".join(f"`{c}`" for c in self.read(layer, table).columns)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{self.table_dir(layer, table)}` "
-                       f"WHERE v = (SELECT max(version) FROM json.`{self._shared_log(layer)}` WHERE table = '{table}')")
+        rows = self.read(layer, table)
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        newest = f"SELECT max(version) FROM json.`{self._shared_log(layer)}` WHERE table = '{table}'"
+        query = f"SELECT {columns} FROM parquet.`{self.table_dir(layer, table)}` WHERE v = ({newest})"
+        if increments:
+            if self._log(layer, increments) is None:  # a view can only name folders that exist
+                self.append_new(layer, increments, rows.limit(0), ["none"])
+            folder = self.table_dir(layer, increments)
+            query += (f" UNION ALL SELECT {columns} FROM parquet.`{folder}` WHERE v IN (SELECT min(version) FROM "
+                      f"json.`{folder}/_log` WHERE substring_index(run_id, '/', 1) = ({newest}) GROUP BY run_id)")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def define(self, layer: str, table: str, schema: T.StructType, run_id: str = "") -> int:
         """Replace a table by an empty one of ``schema``; earlier versions stay on disk."""

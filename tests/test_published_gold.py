@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from starloom.plans import gold, refresh, reports, silver
+from starloom.plans import gold, incremental, refresh, reports, silver
 from starloom.sources.warehouse import Warehouse
 from starloom.session import sizing_conf
 
@@ -80,3 +80,23 @@ def test_times_with_an_offset_become_utc():
 
 def test_partitions_follow_the_input_without_bound():
     assert sizing_conf(10 ** 14)["spark.sql.shuffle.partitions"] == str(-(-10 ** 14 // (128 * 1024 * 1024)))
+
+
+def test_published_names_show_delivered_sales(spark, data_dir, tmp_path):
+    small, wh = f"{data_dir}/sf0.001", Warehouse(spark, str(tmp_path / "wh"))
+    refresh.refresh_warehouse(spark, small, wh)
+    names = refresh.publish_gold_views(wh, "with_deliveries")
+
+    def shown(table):
+        return spark.table(names[table]).count()
+
+    before = shown("fact_sales")
+    report = {r.table_name: r for r in incremental.incremental_fact_refresh_job(spark, small, wh.root).collect()}
+    assert report["fact_sales"].rows_added > 0
+    assert shown("fact_sales") == before + report["fact_sales"].rows_added
+    assert shown("dim_customer") == report["dim_customer"].rows_after
+    delivered = {r.check_name: r.failing for r in reports.check_published_gold(Warehouse(spark, wh.root)).collect()}
+    assert delivered["customer_key_repeated"] == 0 and delivered["fact_rows_extra"] > 0
+    # A full refresh replaces the fact, and sales added to the old one no longer belong to it.
+    refresh.refresh_warehouse(spark, small, wh)
+    assert shown("fact_sales") == before == wh.read("gold", "fact_sales").count()
