@@ -390,9 +390,9 @@ def fact_with_increments(wh: Warehouse) -> DataFrame:
 def incremental_fact_refresh_job(spark: SparkSession, source_dir: str,
                                  warehouse: str | None = None, as_of=None) -> DataFrame:
     """Full refresh once if needed, merge the extract files, then refresh gold incrementally."""
-    from starloom.plans.refresh import refresh_warehouse, warehouse_for
+    from starloom.plans.refresh import LAYER_TABLES, refresh_warehouse, warehouse_for
     wh = warehouse_for(spark, source_dir, warehouse)
-    if not wh.exists("gold", "fact_sales"):
+    if not all(wh.exists(layer, table) for layer in ("gold", "silver") for table in LAYER_TABLES[layer]):
         refresh_warehouse(spark, source_dir, wh, as_of)
     lines = read_extract_lines(spark, source_dir)
     append_sales_files(wh, lines, as_of)
