@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -43,11 +42,13 @@ NEXT_EDITS = 8
 PIECE = 32
 PIECE_EDITS = 10
 PIECE_STEP = 16
-#: Items that one pass over the documents looks for.
-ITEMS_PER_PASS = 5_000
+#: Characters of items that one pass over the documents looks for. Each takes about 50 bytes.
+ITEM_CHARACTERS_PER_PASS = 1_000_000
 #: Characters whose keys are computed at once, and those of the texts searched together.
 CHARACTERS_AT_ONCE = 1 << 16
 TEXTS_AT_ONCE = 1 << 21
+#: Shared keys compared at once. Texts that repeat a few characters share very many.
+KEYS_AT_ONCE = 1 << 20
 
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _WORD_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -150,13 +151,15 @@ class _Keys:
         self.first = np.cumsum(self.times, dtype=np.int32) - self.times
         self.known = self.times > 0
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Item, place in it and place in ``keys`` of all that is shared, a few others included."""
         low = (keys & _LOW_BITS).astype(np.int64)
         hits = self.known.take(low).nonzero()[0]
-        times, first = self.times[low[hits]], self.first[low[hits]]
-        found = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
-        return self.item[found], self.start[found], np.repeat(hits, times)
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.times[low[hits]], dtype=np.int64) // KEYS_AT_ONCE)) + 1
+        for part in np.split(hits, cuts):
+            times, first = self.times[low[part]], self.first[low[part]]
+            found = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+            yield self.item[found], self.start[found], np.repeat(part, times)
 
 
 class ItemIndex:
@@ -189,28 +192,25 @@ class ItemIndex:
                 self.piece_start[piece], self.piece_size[piece] = at, len(own)
                 np.bitwise_or.at(self.places[piece], own, np.uint32(1) << np.arange(len(own), dtype=np.uint32))
 
-    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Items, the place of a shared key in ``codes``, and where the item would begin there."""
         padded = np.concatenate([codes, np.full(WALK_STEPS, ord("\n"), np.uint32)])
         classes = np.pad((codes % _CLASSES).astype(np.uint8), 2 * PIECE)
         eights = _eights(classes)
-        results = []
         for begin in range(0, len(codes), CHARACTERS_AT_ONCE):
             own = padded[begin:begin + CHARACTERS_AT_ONCE + WALK_STEPS]
             keys = walk_keys(own)
-            found = [table.find(keys[kind]) for kind, table in self.tables]
-            item, start, at = (np.concatenate(x) for x in zip(*found, strict=True))
-            likely = self._goes_on(item, start, eights, at + begin + 2 * PIECE)
-            item, start, at = item[likely], start[likely], at[likely]
-            # The piece in whose middle the key lies. Keys of one piece and shift say the same.
-            piece = np.clip((start - PIECE // 2 + PIECE_STEP) // PIECE_STEP, 0, np.diff(self.first_piece)[item] - 1)
-            piece += self.first_piece[item]
-            shift = at - start + (1 << 31)
-            _, one = np.unique(piece << 32 | shift, return_index=True)
-            item, start, at, piece = item[one], start[one], at[one] + begin, piece[one]
-            near = self._near(piece, classes, at - start + self.piece_start[piece] + 2 * PIECE)
-            results.append((item[near], at[near], (at - start)[near]))
-        return tuple(np.concatenate(x) for x in zip(*results, strict=True))
+            for item, start, at in (f for kind, table in self.tables for f in table.find(keys[kind])):
+                likely = self._goes_on(item, start, eights, at + begin + 2 * PIECE)
+                item, start, at = item[likely], start[likely], at[likely]
+                # The piece in whose middle the key lies. Keys of one piece and shift say the same.
+                piece = np.clip((start - PIECE // 2 + PIECE_STEP) // PIECE_STEP, 0, np.diff(self.first_piece)[item] - 1)
+                piece += self.first_piece[item]
+                shift = at - start + (1 << 31)
+                _, one = np.unique(piece << 32 | shift, return_index=True)
+                item, start, at, piece = item[one], start[one], at[one] + begin, piece[one]
+                near = self._near(piece, classes, at - start + self.piece_start[piece] + 2 * PIECE)
+                yield item[near], at[near], (at - start)[near]
 
     def _goes_on(self, item: np.ndarray, start: np.ndarray, eights: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Which shared keys have like characters before and after them, shifted by one at most."""
@@ -256,21 +256,23 @@ class ItemIndex:
         if not self.texts or not len(codes):
             return
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        item, at, begin = self.candidates(codes)
-        rows = np.searchsorted(begins, at, "right") - 1
         best: dict[tuple[int, int], float] = {}
-        tried: dict[tuple[int, int], list[int]] = {}
-        for n, row, place in zip(item.tolist(), rows.tolist(), (begin - begins[rows]).tolist(), strict=True):
-            size = len(self.texts[n])
-            slack = int((1 - MIN_SIMILARITY) * size) + 2
-            places = tried.setdefault((row, n), [])
-            if best.get((row, n)) == 1 or any(abs(place - p) <= slack for p in places):
-                continue
-            places.append(place)
-            text = texts[row][max(0, place - 2 * slack):max(0, place + size + 2 * slack)]
-            similarity = 1 - distance_within(self.texts[n], text) / size
-            if similarity >= MIN_SIMILARITY:
-                best[row, n] = max(similarity, best.get((row, n), 0))
+        # Places tried for an item in a text, by a grid as wide as two places may differ.
+        tried: dict[tuple[int, int, int], list[int]] = {}
+        for item, at, begin in self.candidates(codes):
+            rows = np.searchsorted(begins, at, "right") - 1
+            for n, row, place in zip(item.tolist(), rows.tolist(), (begin - begins[rows]).tolist(), strict=True):
+                size = len(self.texts[n])
+                slack = int((1 - MIN_SIMILARITY) * size) + 2
+                cell = place // slack
+                if best.get((row, n)) == 1 or any(abs(place - p) <= slack for c in (cell, cell - 1, cell + 1)
+                                                  for p in tried.get((row, n, c), ())):
+                    continue
+                tried.setdefault((row, n, cell), []).append(place)
+                text = texts[row][max(0, place - 2 * slack):max(0, place + size + 2 * slack)]
+                similarity = 1 - distance_within(self.texts[n], text) / size
+                if similarity >= MIN_SIMILARITY:
+                    best[row, n] = max(similarity, best.get((row, n), 0))
         for (row, n), similarity in sorted(best.items()):
             yield first + row, self.ids[n], similarity
 
@@ -284,8 +286,14 @@ def _own_keys(text: str, kind: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    rows = (tuple(r) for r in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator())
-    while items := list(islice(rows, ITEMS_PER_PASS)):
+    items, characters = [], 0
+    for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        items.append(tuple(row))
+        characters += len(row.text or "")
+        if characters >= ITEM_CHARACTERS_PER_PASS:
+            yield ItemIndex(items)
+            items, characters = [], 0
+    if items:
         yield ItemIndex(items)
 
 

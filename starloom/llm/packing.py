@@ -3,7 +3,7 @@
 The packing is hierarchical. Each partition packs its own pieces: longest first, every piece
 into the fullest sequence that still holds it. Sequences that come out nearly full are done.
 The others go on as single items to a round with fewer partitions, and so on to the top of
-the tree. Only lengths and item numbers take part, so a task holds a few bytes per piece and
+the tree, or until the items left need all partitions. Only lengths and item numbers take part, so a task holds a few bytes per piece and
 no text. A sequence is never taken apart again, and every piece ends up in exactly one.
 """
 
@@ -26,7 +26,7 @@ END_OF_TEXT = 1
 NEARLY_FULL = 0.995
 #: Partitions that meet in one of the next round.
 FAN_IN = 8
-#: Items that one task packs at most.
+#: Items that one task packs at once, and that partitions of later rounds hold on average at most.
 ITEMS_PER_TASK = 2_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -117,9 +117,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         rounds.append(placed)
         if parts <= 1:
             break
-        parts = -(-parts // FAN_IN)
         items = (placed.filter((F.col("offset") == 0) & (F.col("fill") < NEARLY_FULL * capacity))
-                 .select(F.col("bin").alias("item"), F.col("fill").alias("length")).coalesce(parts))
+                 .select(F.col("bin").alias("item"), F.col("fill").alias("length")))
+        fewer = max(-(-parts // FAN_IN), -(-items.count() // ITEMS_PER_TASK))
+        if fewer >= parts:
+            break
+        parts = fewer
+        items = items.coalesce(parts)
 
     # From the top of the tree down: where each round's bins went in the end.
     final = rounds.pop().select("item", "bin", "offset")

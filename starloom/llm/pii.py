@@ -35,6 +35,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Two letters, two check digits, then groups of letters and digits.
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an account number by country, as registered for ISO 13616.
+ACCOUNT_LENGTHS = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _SECRET = re.compile(r"(?i)\b(?:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*(\S{8,})")
@@ -103,10 +110,23 @@ def _certain(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *m.span()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while m := _IBAN.search(text, at):
+        # Capitals after a number look like a part of it, so its country's length is tried first.
+        places = [i for i in range(*m.span()) if text[i] != " "]
+        size = ACCOUNT_LENGTHS.get(m[0][:2], len(places))
+        at = m.start() + 4
+        for end in {places[min(size, len(places)) - 1] + 1: None, m.end(): None}:
+            if not text[end:end + 1].isalnum() and passes_mod97(text[m.start():end].replace(" ", "")):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _uncertain(text: str) -> Iterator[tuple[str, int, int]]:
-    for m in _IBAN.finditer(text):
-        if passes_mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _NATIONAL.finditer(text):
         yield "national_phone", *m.span()
     for m in _SSN.finditer(text):

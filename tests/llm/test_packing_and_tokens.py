@@ -68,3 +68,18 @@ def test_every_piece_has_its_own_place(documents, encode):
 
 def test_packing_nothing(documents):
     assert packing.pack_documents(documents("x").limit(0), default_tokenizer()).count() == 0
+
+
+def test_pieces_that_do_not_combine_stay_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 100)
+    tasks, pack_once = [], packing._pack_partitions
+
+    def counted(items, capacity):
+        tasks.append(items.rdd.getNumPartitions())
+        return pack_once(items, capacity)
+
+    monkeypatch.setattr(packing, "_pack_partitions", counted)
+    pieces = spark.range(0, 1000, 1, 16).selectExpr("id", "cast(51 + id % 9 as long) as length")
+    placed = packing.pack(pieces, 100).collect()
+    assert len(placed) == len({r.sequence_id for r in placed}) == 1000 and {r.offset for r in placed} == {0}
+    assert tasks == [16, 10]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -123,6 +124,28 @@ def test_exact_copies_of_short_items_are_found_anywhere(item):
     assert not list(index.leaks(["something else entirely", "", None]))
 
 
+def test_repetitive_texts_take_little_memory():
+    index = decontamination.ItemIndex([(1, "0 1 " * 250), (2, "one item of some other words")])
+    tracemalloc.start()
+    try:
+        found = list(index.leaks(["0 1 " * 5000, "1 1 0 0 " * 2500, "ONE item, of some other words"]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(0, 1, 1), (2, 2, 1)]
+    assert peak < 400e6
+
+
+def test_items_are_looked_for_in_passes(documents, spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_CHARACTERS_PER_PASS", 60)
+    items = [f"item number {w} asks for {w} apples and {w} pears" for w in ("seven", "eleven", "forty")]
+    benchmark = spark.createDataFrame([*enumerate(items), (None, None)], "item_id long, text string")
+    docs = documents(*(f"before {t} after" for t in items), "nothing here", None)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect() if r.similarity == 1}
+    assert found == {(0, 0), (1, 1), (2, 2)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {3, 4}
+
+
 @pytest.mark.parametrize("spread", [3, 300])
 def test_top_products_equal_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(neighbours, "CANDIDATES_PER_BLOCK", 150)

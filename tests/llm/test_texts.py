@@ -34,6 +34,9 @@ def test_certain_spans_equal_plain_patterns():
 
 
 @pytest.mark.parametrize("text, masked", [
+    # Made-up account numbers with valid checks, followed by other capitals or a second number.
+    ("IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "IBAN <iban> BIC CAIXESBB"),
+    ("IBAN NO93 8601 1117 947 DE89370400440532013000 OK", "IBAN <iban> <iban> OK"),
     ("IBAN DE89 3704 0044 0532 0130 00 ok", "IBAN <iban> ok"), ("IBAN DE88 3704 0044 0532 0130 00", None),
     ("call (555) 123-4567 now", "call <national_phone> now"), ("part (555) 123-4567", None),
     ("mail é@a.b x.y@a.b", "mail é@a.b <email>"), ("", None)])
