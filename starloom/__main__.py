@@ -14,14 +14,15 @@ from __future__ import annotations
 import argparse
 
 from starloom.plans import (
-    baskets, change_points, customer_counts, gold, incremental, purchase_patterns, quality, recommendations,
-    refresh, reports, same_person, silver, similar_customers, timelines,
+    baskets, change_points, customer_counts, erasure, gold, incremental, purchase_patterns, quality, recommendations,
+    refresh, reports, same_person, silver, similar_customers, timelines, withdrawals,
 )
 from starloom.session import build_session
 from starloom.sources import extracts
 
 _MODULES = (silver, gold, refresh, reports, quality, extracts, incremental, baskets, change_points,
-            customer_counts, purchase_patterns, recommendations, same_person, similar_customers, timelines)
+            customer_counts, purchase_patterns, recommendations, same_person, similar_customers, timelines,
+            erasure, withdrawals)
 
 
 def available_reports() -> dict:

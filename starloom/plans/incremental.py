@@ -34,6 +34,7 @@ SALES_INCREMENTS = "crm_sales_increments"
 CUSTOMER_STATE = "customer_candidates"
 CUSTOMER_MERGES = "customer_merges"
 QUARANTINE = "quarantine_increments"
+WITHDRAWN = "withdrawn_files"
 
 INCREMENTAL_SALES_SCHEMA = T.StructType(
     list(SILVER["crm_sales_details"].fields) + [T.StructField("source_file", T.StringType())])
@@ -59,6 +60,12 @@ def files_in_order(lines: DataFrame, prefix: str, skip_resends: bool = True) ->
             if not (n.endswith(suffix) and n[: -len(suffix)] + ".csv" in present)]
 
 
+def without_withdrawn(wh: Warehouse, rows: DataFrame, column: str = "file_name") -> DataFrame:
+    """Rows whose file hasn't been withdrawn; ``column`` names the file and is never NULL."""
+    withdrawn = wh.committed_keys("silver", WITHDRAWN)
+    return rows.where(~F.col(column).isin(sorted(withdrawn))) if withdrawn else rows
+
+
 def ensure_silver_sales(wh: Warehouse, raw_sales: DataFrame, as_of) -> None:
     """Build silver sales from the raw sales lines when the store has none yet."""
     if not wh.exists("silver", "crm_sales_details"):
@@ -77,6 +84,7 @@ def _quarantine_files(wh: Warehouse, lines: DataFrame, files: list[str], prefix:
 def append_sales_files(wh: Warehouse, lines: DataFrame, as_of=None) -> list[tuple[str, int]]:
     """Append every sales file not yet recorded, all with one write; returns (file, rows) appended."""
     run_id, audit = new_run_id(), []
+    lines = without_withdrawn(wh, lines)
     recorded = wh.committed_keys("silver", SALES_INCREMENTS)
     files = [n for n in files_in_order(lines, extracts.SALES_PREFIX) if n not in recorded]
     if not files:
@@ -90,7 +98,7 @@ def append_sales_files(wh: Warehouse, lines: DataFrame, as_of=None) -> list[tupl
                 silver.load_time(silver.resolve_as_of(as_of)).alias("dwh_create_date"),
                 F.col("file_name").alias("source_file"))
             load.rows = wh.append_new("silver", SALES_INCREMENTS, rows, files)
-        appended = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
+        appended = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA, keys=files)
         counts = {r.source_file: r["count"] for r in appended.groupBy("source_file").count().collect()}
         done = [(name, counts.get(name, 0)) for name in files]
         audit[:] = [(run_id, "silver", f"crm_sales_details/{name}", n, audit[0][4], "ok", None) for name, n in done]
@@ -99,12 +107,17 @@ def append_sales_files(wh: Warehouse, lines: DataFrame, as_of=None) -> list[tupl
     return done
 
 
+def sales_increments(wh: Warehouse) -> DataFrame:
+    """The cleansed lines of every appended sales file that hasn't been withdrawn."""
+    appended = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
+    return without_withdrawn(wh, appended, "source_file")
+
+
 def silver_sales_with_increments(wh: Warehouse) -> DataFrame:
     """Silver sales: the full load (source_file NULL) and every appended file."""
     base = wh.read("silver", "crm_sales_details").withColumn(
         "source_file", F.lit(None).cast("string"))
-    return base.unionByName(wh.read_appended("silver", SALES_INCREMENTS,
-                                             INCREMENTAL_SALES_SCHEMA))
+    return base.unionByName(sales_increments(wh))
 
 
 def incremental_sales_load(wh: Warehouse, raw_sales: DataFrame, lines: DataFrame,
@@ -144,7 +157,7 @@ def file_candidates(lines: DataFrame) -> DataFrame:
                          "line_no")
 
 
-def _best_per_id(candidates: DataFrame) -> DataFrame:
+def best_per_id(candidates: DataFrame) -> DataFrame:
     """The winning candidate per customer id (one partial aggregation)."""
     cols = [c for c in candidates.columns if c != "cst_id"]
     best = candidates.groupBy("cst_id").agg(F.max(
@@ -159,11 +172,11 @@ def merge_candidates(current: DataFrame, incoming: DataFrame) -> DataFrame:
     row passes through a left-anti filter against those ids (broadcast when the
     batch is small), so a merge does not regroup the whole customer table.
     """
-    fresh = _best_per_id(incoming.select(*current.columns))
+    fresh = best_per_id(incoming.select(*current.columns))
     ids = fresh.select("cst_id")
     untouched = current.join(ids, "cst_id", "left_anti")
     touched = current.join(ids, "cst_id", "left_semi")
-    merged = _best_per_id(touched.unionByName(fresh))
+    merged = best_per_id(touched.unionByName(fresh))
     return untouched.unionByName(merged.select(*current.columns))
 
 
@@ -174,7 +187,16 @@ def cleanse_candidates(candidates: DataFrame, as_of) -> DataFrame:
 
 def merged_customers(raw_customers: DataFrame, lines: DataFrame, as_of) -> DataFrame:
     """Silver customers after all customer extract files."""
-    return cleanse_candidates(_best_per_id(initial_candidates(raw_customers).unionByName(file_candidates(lines))), as_of)
+    return cleanse_candidates(best_per_id(initial_candidates(raw_customers).unionByName(file_candidates(lines))), as_of)
+
+
+def publish_customers(wh: Warehouse, winners: DataFrame, as_of, base: str) -> int:
+    """Store winning candidates and the silver customers made of them together; returns the customers."""
+    staged = {CUSTOMER_STATE: wh.stage("silver", CUSTOMER_STATE, winners)}
+    written = wh.spark.read.parquet(f"{wh.table_dir('silver', CUSTOMER_STATE)}/v={staged[CUSTOMER_STATE][0]}")
+    staged["crm_cust_info"] = wh.stage("silver", "crm_cust_info", cleanse_candidates(written, as_of))
+    wh.commit_together("silver", staged, base)
+    return staged["crm_cust_info"][1]
 
 
 def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFrame,
@@ -185,7 +207,7 @@ def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFr
     customers carry another id, a full load has replaced them since: they are built anew from
     the raw rows and all files.
     """
-    as_of = silver.resolve_as_of(as_of)
+    as_of, lines = silver.resolve_as_of(as_of), without_withdrawn(wh, lines)
     run_id, audit = new_run_id(), []
     state, published = (wh.current("silver", t) for t in (CUSTOMER_STATE, "crm_cust_info"))
     anew = not (state and published and state["run_id"] == published["run_id"])
@@ -199,15 +221,9 @@ def upsert_customer_files(wh: Warehouse, raw_customers: DataFrame, lines: DataFr
     try:
         _quarantine_files(wh, lines, pending, "customers/")
         with TableLoad(run_id, "silver", "crm_cust_info", audit) as load:
-            winners = _best_per_id(initial_candidates(raw_customers).unionByName(incoming)) if anew \
+            winners = best_per_id(initial_candidates(raw_customers).unionByName(incoming)) if anew \
                 else merge_candidates(wh.read("silver", CUSTOMER_STATE), incoming)
-            staged = {CUSTOMER_STATE: wh.stage("silver", CUSTOMER_STATE, winners)}
-            written = wh.spark.read.parquet(
-                f"{wh.table_dir('silver', CUSTOMER_STATE)}/v={staged[CUSTOMER_STATE][0]}")
-            staged["crm_cust_info"] = wh.stage("silver", "crm_cust_info",
-                                               cleanse_candidates(written, as_of))
-            load.rows = staged["crm_cust_info"][1]
-            wh.commit_together("silver", staged, base)
+            load.rows = publish_customers(wh, winners, as_of, base)
         if pending:
             wh.append_new("silver", CUSTOMER_MERGES, wh.spark.createDataFrame([(n,) for n in pending], _MERGE_LEDGER_SCHEMA),
                           [f"{base}/{n}" for n in pending])
@@ -225,7 +241,7 @@ def customer_changes(raw_customers: DataFrame, lines: DataFrame) -> DataFrame:
     """
     incoming = file_candidates(lines)
     before = initial_candidates(raw_customers.join(incoming.select("cst_id").distinct(), "cst_id", "left_semi"))
-    after = silver.cleanse_customer_columns(_best_per_id(before.unionByName(incoming)))
+    after = silver.cleanse_customer_columns(best_per_id(before.unionByName(incoming)))
     values = [c for c in _RAW_CUSTOMER_COLUMNS if c != "cst_id"]
     old = silver.cleanse_customer_columns(before).select(
         "cst_id", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in values])
@@ -357,7 +373,7 @@ def refresh_gold_incrementally(wh: Warehouse) -> DataFrame:
         products, customers = wh.read("gold", "dim_products"), wh.read("gold", "dim_customer")
         before_fact = fact_with_increments(wh).count()
         applied, base = wh.committed_keys("gold", FACT_INCREMENTS), _fact_base(wh)
-        increments = wh.read_appended("silver", SALES_INCREMENTS, INCREMENTAL_SALES_SCHEMA)
+        increments = sales_increments(wh)
         files = sorted(r[0] for r in increments.select("source_file").distinct().collect())
         new, added = [n for n in files if base + n not in applied], 0
         if new:

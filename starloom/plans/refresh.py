@@ -82,6 +82,17 @@ def run_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str,
     return replace_in_order(wh, "bronze", builds, run_id, audit)
 
 
+def refresh_from(wh: Warehouse, raw: dict[str, DataFrame], as_of) -> list[tuple[str, str, int]]:
+    """Full refresh from raw tables given as DataFrames; returns (layer, table, rows) of each table."""
+    def body(run_id, audit):
+        builds = {name: (lambda n=name: raw[n]) for name in SOURCE_TABLES}
+        return ([("bronze", *t) for t in replace_in_order(wh, "bronze", builds, run_id, audit)]
+                + [("silver", *t) for t in run_silver(wh, as_of, run_id, audit)]
+                + [("gold", *t) for t in run_gold(wh, run_id, audit)])
+
+    return audited(wh, body)[1]
+
+
 def check_strict_dates(bronze_sales: DataFrame) -> None:
     """Raise when any 8-digit sales date is not a real date, naming the first offending column."""
     bad = silver.invalid_sales_dates(bronze_sales)
@@ -105,7 +116,7 @@ def run_silver(wh: Warehouse, as_of, run_id: str, audit: list[tuple],
 
 
 def run_gold(wh: Warehouse, run_id: str, audit: list[tuple], tables: tuple[str, ...] = GOLD_TABLES,
-             cleansed: dict[str, DataFrame] | None = None) -> list[tuple[str, int]]:
+             cleansed: dict[str, DataFrame] | None = None, before_commit=None) -> list[tuple[str, int]]:
     """Write both dimensions and the fact built from them, then publish all three at once.
 
     A failure in any of them leaves the whole published star schema as it was. ``tables`` may
@@ -119,7 +130,25 @@ def run_gold(wh: Warehouse, run_id: str, audit: list[tuple], tables: tuple[str,
         "fact_sales": lambda written: gold.fact_sales(s["crm_sales_details"], written("dim_products"),
                                                       written("dim_customer")),
     }
-    return publish_together(wh, "gold", {t: builds[t] for t in tables}, run_id, audit)
+    return publish_together(wh, "gold", {t: builds[t] for t in tables}, run_id, audit, before_commit)
+
+
+def republish_gold(wh: Warehouse) -> None:
+    """Build the star schema anew from stored silver, the sales of extract files included.
+
+    These files are recorded for the new fact before it becomes current, so an incremental
+    refresh won't add them again.
+    """
+    sales = incremental.silver_sales_with_increments(wh)
+    files = [r[0] for r in incremental.sales_increments(wh).select("source_file").distinct().collect()]
+    cleansed = {n: wh.read("silver", n) for n in silver.SILVER_STEPS} | {"crm_sales_details": sales}
+
+    def record_files(versions: dict[str, str]) -> None:
+        if files:
+            none = wh.spark.createDataFrame([], GOLD["fact_sales"])
+            wh.append_new("gold", incremental.FACT_INCREMENTS, none, [f"{versions['fact_sales']}/{n}" for n in files])
+
+    audited(wh, lambda run_id, audit: run_gold(wh, run_id, audit, cleansed=cleansed, before_commit=record_files))
 
 
 def publish_gold_views(wh: Warehouse, database: str = "sales_mart") -> dict[str, str]:
@@ -135,7 +164,7 @@ def publish_gold_views(wh: Warehouse, database: str = "sales_mart") -> dict[str,
     return names
 
 
-def _audited(wh: Warehouse, body):
+def audited(wh: Warehouse, body):
     """Run ``body(run_id, audit)`` and append its audit rows, also when it fails."""
     run_id, audit = new_run_id(), []
     try:
@@ -147,7 +176,7 @@ def _audited(wh: Warehouse, body):
 def load_bronze(spark: SparkSession, source_dir: str, wh: Warehouse,
                 source_format: str = "parquet") -> DataFrame:
     """Refresh the six bronze tables; rows (table_name, rows_loaded)."""
-    _, loaded = _audited(wh, lambda run_id, audit: run_bronze(spark, source_dir, wh, run_id,
+    _, loaded = audited(wh, lambda run_id, audit: run_bronze(spark, source_dir, wh, run_id,
                                                               audit, source_format))
     return _report(spark, loaded, "table_name string, rows_loaded bigint")
 
@@ -156,7 +185,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of=None,
                 strict_dates: bool = False) -> DataFrame:
     """Refresh the six silver tables from bronze; rows (table_name, rows_loaded)."""
     as_of = silver.resolve_as_of(as_of)
-    _, loaded = _audited(wh, lambda run_id, audit: run_silver(wh, as_of, run_id, audit,
+    _, loaded = audited(wh, lambda run_id, audit: run_silver(wh, as_of, run_id, audit,
                                                               strict_dates))
     return _report(spark, loaded, "table_name string, rows_loaded bigint")
 
@@ -196,7 +225,7 @@ def load_audit_log(spark: SparkSession, source_dir: str, wh: Warehouse, as_of=No
         run_bronze(spark, source_dir, wh, run_id, audit)
         run_silver(wh, as_of, run_id, audit)
 
-    run_id, _ = _audited(wh, body)
+    run_id, _ = audited(wh, body)
     return wh.audit().where(F.col("run_id") == run_id)
 
 
@@ -216,7 +245,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse,
         wh.renew_names(LAYER_TABLES)
         return out
 
-    _, written = _audited(wh, body)
+    _, written = audited(wh, body)
     return _report(spark, written, "layer string, table_name string, rows bigint")
 
 
@@ -238,7 +267,7 @@ def _store_cleansed(spark: SparkSession, source_dir: str, table: str, warehouse:
     """Replace one silver table by its cleansed raw table; returns the stored rows."""
     wh, as_of = warehouse_for(spark, source_dir, warehouse), silver.resolve_as_of(as_of)
     build = {table: lambda: silver.SILVER_STEPS[table](read_source(spark, source_dir, table), as_of)}
-    _audited(wh, lambda run_id, audit: replace_in_order(wh, "silver", build, run_id, audit))
+    audited(wh, lambda run_id, audit: replace_in_order(wh, "silver", build, run_id, audit))
     return wh.read("silver", table)
 
 
@@ -281,7 +310,7 @@ def _publish(spark: SparkSession, source_dir: str, table: str, warehouse: str |
     wh, star = warehouse_for(spark, source_dir, warehouse), gold.StarSchema(spark, source_dir, as_of)
     alone = table != "fact_sales" and not wh.exists("gold", "fact_sales")
     cleansed = {n: star.silver(n) for n in silver.SILVER_STEPS}
-    _audited(wh, lambda run_id, audit: run_gold(wh, run_id, audit, (table,) if alone else GOLD_TABLES, cleansed))
+    audited(wh, lambda run_id, audit: run_gold(wh, run_id, audit, (table,) if alone else GOLD_TABLES, cleansed))
     return wh.read("gold", table)
 
 

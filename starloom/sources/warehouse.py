@@ -254,15 +254,18 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, table)}/_log")
         return rows
 
-    def read_appended(self, layer: str, table: str, schema: T.StructType, prefix: str = "") -> DataFrame:
+    def read_appended(self, layer: str, table: str, schema: T.StructType, prefix: str = "",
+                      keys: list[str] | None = None) -> DataFrame:
         """The committed parts of an append-only table whose key starts with ``prefix``.
 
-        Of each key only the first commit counts.
+        ``keys`` narrows them to the parts that hold one of these keys. Of each key only the
+        first commit counts.
         """
         log = self._log(layer, table)
         if log is None:
             return self.spark.createDataFrame([], schema)
-        firsts = log.where(F.col("run_id").startswith(prefix)).groupBy("run_id").agg(F.min("version").alias("version")).collect()
+        wanted = F.col("run_id").startswith(prefix) if keys is None else F.col("run_id").isin(keys)
+        firsts = log.where(wanted).groupBy("run_id").agg(F.min("version").alias("version")).collect()
         paths = [f"{self.table_dir(layer, table)}/v={v}" for v in sorted({r["version"] for r in firsts})]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -317,13 +320,14 @@ def replace_in_order(wh: Warehouse, layer: str, builds: dict, run_id: str,
     return done
 
 
-def publish_together(wh: Warehouse, layer: str, builds: dict, run_id: str,
-                     audit: list[tuple]) -> list[tuple[str, int]]:
+def publish_together(wh: Warehouse, layer: str, builds: dict, run_id: str, audit: list[tuple],
+                     before_commit=None) -> list[tuple[str, int]]:
     """Write tables of one layer in order, then make all of them current with one commit.
 
     ``builds`` maps each table to a function that returns its DataFrame. The function gets
-    another one, which reads a table written before it in this run. A failure leaves all
-    tables as they were. Returns the rows of each table.
+    another one, which reads a table written before it in this run. ``before_commit`` gets the
+    version that each table is about to have. A failure leaves all tables as they were.
+    Returns the rows of each table.
     """
     staged: dict[str, tuple[str, int]] = {}
 
@@ -334,6 +338,8 @@ def publish_together(wh: Warehouse, layer: str, builds: dict, run_id: str,
         with TableLoad(run_id, layer, name, audit) as load:
             staged[name] = wh.stage(layer, name, build(written))
             load.rows = staged[name][1]
+    if before_commit:
+        before_commit({name: version for name, (version, _) in staged.items()})
     wh.commit_together(layer, staged, run_id)
     return [(name, rows) for name, (_, rows) in staged.items()]
 
