@@ -162,3 +162,29 @@ def test_top_products_equal_brute_force(spark, monkeypatch, spread):
         scores = sorted((-int(np.dot(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:5]
         expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_rows_that_share_an_id_find_each_other(spark):
+    rows = [(0, [3, 0]), (0, [2, 0]), (7, [1, 0]), (7, [1, 0]), (None, [9, 9])]
+    vectors = spark.createDataFrame([(*r, "extra") for r in rows], "vec_id long, vector array<long>, row string")
+    found = neighbours.top_inner_products(vectors, F.col("vec_id") == 0, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 6), (0, 1, 0, 6), (0, 2, 7, 2), (0, 2, 7, 3)]
+    assert neighbours.top_inner_products(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_trees_cover_their_members_and_skip_far_ones():
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(0, 300, (40, 16))[rng.integers(0, 40, 4000)] + rng.normal(0, 5, (4000, 16))).round()
+    vectors[:200] = vectors[0]
+    tree = neighbours.CoverTree(vectors)
+    for node, children in enumerate(tree.children):
+        assert np.linalg.norm(vectors[tree.members[node]] - tree.points[node], axis=1).max() <= tree.radii[node] + 1e-6
+        if children:
+            assert sorted(np.concatenate([tree.members[c] for c in children])) == sorted(tree.members[node])
+            assert tree.radii[children].max() <= tree.radii[node] / 2 + 1e-6
+    queries = np.arange(0, 4000, 20)
+    found = neighbours.Search(vectors[queries], queries, np.full(200, -np.inf), vectors, tree, 5)
+    products = vectors[queries] @ vectors.T
+    products[np.arange(200), queries] = -np.inf
+    assert [s.tolist() for s in found.scores] == (-np.sort(-products, axis=1)[:, :5]).tolist()
+    assert found.compared < 0.2 * products.size
