@@ -144,3 +144,18 @@ def test_similar_customers_equal_comparing_all(spark, monkeypatch, limit):
     rows = [(c, f"p{p}") for c, own in sets.items() for p in own] * 2 + [(None, "p1"), (5, None)]
     found = similar_customers.similar_customers(spark.createDataFrame(rows, "customer long, product string").repartition(3), limit)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_customers_with_little_in_common_are_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(similar_customers, "SHARED", 1)
+    compared = []
+    pairs = similar_customers.candidate_pairs
+    monkeypatch.setattr(similar_customers, "candidate_pairs", lambda *args: compared.append(pairs(*args)) or compared[0])
+    rng = random.Random(10)
+    sets = [rng.sample(range(900), 30) for _ in range(300)]
+    sets.append(sets[0][:20])
+    rows = [(c, f"p{p}") for c, own in enumerate(sets) for p in own]
+    found = similar_customers.similar_customers(spark.createDataFrame(rows, "customer long, product string")).collect()
+    assert [(r.customer_a, r.customer_b, r.common_products) for r in found] == [(0, 300, 20)]
+    meeting = sum(not set(x).isdisjoint(y) for x, y in itertools.combinations(sets, 2))
+    assert compared[0].count() < meeting / 50
