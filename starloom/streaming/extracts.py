@@ -39,6 +39,10 @@ STREAM_SALES = "stream_sales_lines"
 STREAM_QUARANTINE = "stream_quarantine_lines"
 DAILY_PARTIALS = "stream_daily_sales_partials"
 
+#: Files that one micro-batch takes at most. Each batch commits its tables once, so a backlog of
+#: many small files costs little more than its lines; results don't depend on this.
+FILES_PER_BATCH = 100
+
 STREAM_SALES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [f for f in silver.SILVER["crm_sales_details"].fields if f.name != "dwh_create_date"])
@@ -48,7 +52,7 @@ DAILY_SCHEMA = T.StructType([
 
 
 def extract_line_stream(spark: SparkSession, landing_dir: str, prefix: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of raw extract lines from Parquet files arriving under ``landing_dir``."""
     stream = (spark.readStream.schema(EXTRACT_LINES)
                    .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -70,3 +70,10 @@ def test_customer_stream_equals_batch_upsert(spark, data_dir, tmp_path):
     batch = incremental.upsert_customer_files(Warehouse(spark, str(tmp_path / "batch")), raw,
                                               read_extract_lines(spark, small), as_of)
     assert _rows(streams.streamed_customers(wh, as_of)) == _rows(batch)
+
+
+def test_sales_backlog_of_small_files_is_one_batch(spark, data_dir, tmp_path):
+    landing, files = _stage(spark, data_dir, tmp_path, "sales_details_")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    streams.start_sales_stream(streams.extract_line_stream(spark, landing), wh, str(tmp_path / "ck")).awaitTermination()
+    assert len(wh.committed_keys("silver", streams.STREAM_SALES)) == 1 < files
