@@ -77,3 +77,10 @@ def test_sales_backlog_of_small_files_is_one_batch(spark, data_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     streams.start_sales_stream(streams.extract_line_stream(spark, landing), wh, str(tmp_path / "ck")).awaitTermination()
     assert len(wh.committed_keys("silver", streams.STREAM_SALES)) == 1 < files
+
+
+def test_daily_totals_of_a_backlog_are_one_batch(spark, data_dir, tmp_path):
+    landing, files = _stage(spark, data_dir, tmp_path, "sales_details_")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    streams.start_daily_sales_stream(streams.extract_line_stream(spark, landing), wh, str(tmp_path / "ck")).awaitTermination()
+    assert len(wh.committed_keys("gold", streams.DAILY_PARTIALS)) == 1 < files
