@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from starloom.schemas import BRONZE, EXTRACT_LINES
 from starloom.sources.raw import read_extract_lines
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import extracts as streams
@@ -84,3 +85,15 @@ def test_daily_totals_of_a_backlog_are_one_batch(spark, data_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     streams.start_daily_sales_stream(streams.extract_line_stream(spark, landing), wh, str(tmp_path / "ck")).awaitTermination()
     assert len(wh.committed_keys("gold", streams.DAILY_PARTIALS)) == 1 < files
+
+
+def test_customer_backlog_is_merged_once(spark, tmp_path):
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date"
+    for i in range(3):  # made-up customers
+        rows = [(f"cust_info_2014010{i + 1}_{i:06d}.csv", n, line) for n, line in enumerate([header, f"{i},C{i},A,B,M,F,2014-01-01"], 1)]
+        spark.createDataFrame(rows, EXTRACT_LINES).coalesce(1).write.parquet(str(tmp_path / "landing" / str(i)))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    streams.start_customer_stream(streams.extract_line_stream(spark, str(tmp_path / "landing" / "*")), wh,
+                                  spark.createDataFrame([], BRONZE["crm_cust_info"]), str(tmp_path / "ck")).awaitTermination()
+    assert len(wh.committed_keys("silver", "crm_cust_info")) == 1
+    assert {r.cst_id for r in streams.streamed_customers(wh).collect()} == {0, 1, 2}
