@@ -155,9 +155,16 @@ def fact_columns(joined: DataFrame) -> DataFrame:
         F.col("sls_price"))
 
 
-def with_dimension_keys(sd: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Cleansed sales lines with the keys of every product and customer row that they match."""
+def with_dimension_keys(sd: DataFrame, products: DataFrame, customers: DataFrame,
+                        one_product: bool = False) -> DataFrame:
+    """Cleansed sales lines with the keys of every product and customer row that they match.
+
+    ``one_product`` tells that product numbers don't repeat. Grouping by them lets Spark know it too,
+    so that reports without product columns don't look products up.
+    """
     pr = products.select(compare_key(F.col("product_number")).alias("_pk"), "product_key")
+    if one_product:
+        pr = pr.groupBy("_pk").agg(F.min("product_key").alias("product_key"))
     cu = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = left_lookup(sd, pr, compare_key(F.col("sls_prd_key")) == F.col("_pk"))
     joined = left_lookup(joined, cu, F.col("sls_cust_id") == F.col("_cid"))
@@ -177,7 +184,7 @@ def fact_sales_current(sd: DataFrame, products_current: DataFrame,
     customer key is the smallest key of the customer's dimension rows, so neither
     lookup multiplies lines.
     """
-    return fact_sales(sd, products_current, customer_key_per_id(customers))
+    return fact_columns(with_dimension_keys(sd, products_current, customer_key_per_id(customers), one_product=True))
 
 
 class StarSchema:
@@ -250,7 +257,7 @@ class StarSchema:
     @property
     def sales_by_number_and_id(self) -> DataFrame:
         self._prefetch("products_by_number", "customers_by_id")
-        return self._get("sales_by_number_and_id", lambda: fact_sales(
+        return self._get("sales_by_number_and_id", lambda: fact_sales_current(
             self.clean_sales, self.products_by_number, self.customers_by_id))
 
     def _prefetch(self, *names: str) -> None:

@@ -64,3 +64,8 @@ def test_single_partition_steps_only_after_aggregation(spark, small):
     plan = _plan(reports.running_total_sales_job(spark, small))
     single = plan.index("SinglePartition")
     assert "HashAggregate" in plan[single:]
+
+
+def test_reports_without_product_or_customer_columns_join_neither(spark, data_dir):
+    report = reports.running_total_sales_job(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Join LeftOuter" not in report._jdf.queryExecution().optimizedPlan().toString()
