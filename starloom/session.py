@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Input that one task reads, unless the session sets it. Reports combine rows in memory before
+# they shuffle them; packed sales lines take up to thirty times their size there.
+TASK_INPUT = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def build_session(master: str | None = None, app_name: str = "starloom",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -26,7 +30,7 @@ def build_session(master: str | None = None, app_name: str = "starloom",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    for k, v in {**DEFAULT_CONF, **TASK_INPUT, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
