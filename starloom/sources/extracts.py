@@ -116,7 +116,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     with_fields = joined.select(
         "file_name", "line_no", "line", "kind", F.col("line").endswith("\r").alias("crlf"),
         is_data.alias("is_data"), "_text", "_header",
-        F.split(F.col("_text"), ",", -1).alias("_fields"))
+        # Exploding one array splits each line once. A plain column would be split again wherever a
+        # later filter or cleansing rule refers to one of its fields.
+        F.explode(F.array(F.split(F.col("_text"), ",", -1))).alias("_fields"))
     reason = (F.when(~F.col("is_data") | F.col("kind").isNull(), F.lit(None))
                .when(F.col("_text") == F.col("_header"), "header")
                .when(F.col("kind") == "sales", _fault(SALES_LAYOUT))

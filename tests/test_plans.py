@@ -9,6 +9,9 @@ import pytest
 from starloom.plans import incremental, quality, reports, silver
 from starloom.plans.gold import StarSchema
 from starloom.sources import extracts
+from starloom.sources.raw import read_extract_lines
+from starloom.streaming.extracts import daily_partials
+from starloom.streaming.overdue import late_orders
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -69,3 +72,12 @@ def test_single_partition_steps_only_after_aggregation(spark, small):
 def test_reports_without_product_or_customer_columns_join_neither(spark, data_dir):
     report = reports.running_total_sales_job(spark, os.path.join(data_dir, "sf0.001"))
     assert "Join LeftOuter" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("parse", [
+    lambda lines: daily_partials(extracts.cleansed_extract_sales(lines)), extracts.quarantine_malformed_lines,
+    lambda lines: late_orders(extracts.cleansed_extract_sales(lines)), extracts.ingest_customer_csv,
+], ids=["daily_totals", "quarantine", "late_orders", "customers"])
+def test_extract_lines_are_split_once(spark, small, parse):
+    plan = parse(read_extract_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
