@@ -58,30 +58,23 @@ def _field(i: int) -> Column:
     return F.nullif(F.get(F.col("_fields"), i), F.lit(""))
 
 
-def _bad_integer(i: int, type_name: str) -> Column:
-    f = _field(i)
-    return f.isNotNull() & (~f.rlike(_INTEGER) | f.try_cast(type_name).isNull())
-
-
-def _bad_date(i: int) -> Column:
-    f = _field(i)
-    return f.isNotNull() & (~f.rlike(_ISO_DATE) | F.try_to_date(f, "yyyy-MM-dd").isNull())
+def _any_bad(layout, type_name: str, bad) -> Column:
+    """Whether ``bad`` holds for a filled field of this type. One function over all of them keeps the
+    code that Spark generates small enough to be compiled; it runs many times slower otherwise.
+    """
+    fields = F.array(*[F.get(F.col("_fields"), i) for i, (_, t) in enumerate(layout) if t == type_name])
+    return F.exists(fields, lambda f: f.isNotNull() & (f != "") & bad(f))
 
 
 def _fault(layout) -> Column:
     """First rule of ``layout`` that the fields of a line break; NULL when they meet all."""
-    ints = [_bad_integer(i, t) for i, (_, t) in enumerate(layout) if t in ("int", "bigint")]
-    dates = [_bad_date(i) for i, (_, t) in enumerate(layout) if t == "date"]
-    any_int = F.lit(False)
-    for c in ints:
-        any_int = any_int | c
-    fault = (F.when(F.size("_fields") != len(layout), "field_count")
-              .when(any_int, "bad_integer"))
-    if dates:
-        any_date = F.lit(False)
-        for c in dates:
-            any_date = any_date | c
-        fault = fault.when(any_date, "bad_date")
+    fault = F.when(F.size("_fields") != len(layout), "field_count")
+    types = {t for _, t in layout}
+    for name in ("int", "bigint"):
+        if name in types:
+            fault = fault.when(_any_bad(layout, name, lambda f, t=name: ~f.rlike(_INTEGER) | f.try_cast(t).isNull()), "bad_integer")
+    if "date" in types:
+        fault = fault.when(_any_bad(layout, "date", lambda f: ~f.rlike(_ISO_DATE) | F.try_to_date(f, "yyyy-MM-dd").isNull()), "bad_date")
     return fault
 
 

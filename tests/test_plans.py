@@ -81,3 +81,10 @@ def test_reports_without_product_or_customer_columns_join_neither(spark, data_di
 def test_extract_lines_are_split_once(spark, small, parse):
     plan = parse(read_extract_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+@pytest.mark.parametrize("parse", [extracts.ingest_sales_csv, extracts.ingest_customer_csv], ids=["sales", "customers"])
+def test_line_rules_test_all_integer_fields_of_a_type_at_once(spark, small, parse):
+    # One pattern match per field makes the generated code too long to be compiled.
+    plan = parse(read_extract_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 5
