@@ -8,8 +8,8 @@ import pytest
 
 from starloom.plans import incremental, quality, reports, silver
 from starloom.plans.gold import StarSchema
+from starloom.schemas import EXTRACT_LINES
 from starloom.sources import extracts
-from starloom.sources.raw import read_extract_lines
 from starloom.streaming.extracts import daily_partials
 from starloom.streaming.overdue import late_orders
 
@@ -74,17 +74,24 @@ def test_reports_without_product_or_customer_columns_join_neither(spark, data_di
     assert "Join LeftOuter" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.fixture
+def lines(spark, tmp_path):
+    rows = [("sales_details_20140101_000000.csv", 2, "SO1,P1,1,20140101,20140102,20140103,5,1,5")]  # made-up order
+    spark.createDataFrame(rows, EXTRACT_LINES).write.parquet(str(tmp_path / "lines"))
+    return spark.read.parquet(str(tmp_path / "lines"))
+
+
 @pytest.mark.parametrize("parse", [
     lambda lines: daily_partials(extracts.cleansed_extract_sales(lines)), extracts.quarantine_malformed_lines,
     lambda lines: late_orders(extracts.cleansed_extract_sales(lines)), extracts.ingest_customer_csv,
 ], ids=["daily_totals", "quarantine", "late_orders", "customers"])
-def test_extract_lines_are_split_once(spark, small, parse):
-    plan = parse(read_extract_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+def test_extract_lines_are_split_once(lines, parse):
+    plan = parse(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
 
 
 @pytest.mark.parametrize("parse", [extracts.ingest_sales_csv, extracts.ingest_customer_csv], ids=["sales", "customers"])
-def test_line_rules_test_all_integer_fields_of_a_type_at_once(spark, small, parse):
+def test_line_rules_test_all_integer_fields_of_a_type_at_once(lines, parse):
     # One pattern match per field makes the generated code too long to be compiled.
-    plan = parse(read_extract_lines(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    plan = parse(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") <= 5
