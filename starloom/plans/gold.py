@@ -14,6 +14,8 @@ source systems compare them; the published columns keep the original text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,9 +79,10 @@ def dim_customer(ci: DataFrame, ca: DataFrame, la: DataFrame,
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def customer_key_per_id(dim: DataFrame) -> DataFrame:
-    """One key per customer id: the smallest customer_key of its dimension rows."""
-    return dim.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
+def customer_key_per_id(dim: DataFrame, *attributes: str) -> DataFrame:
+    """One key per customer id, the smallest customer_key of its dimension rows, with attributes of that row."""
+    return dim.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"),
+                                          *[F.min_by(a, "customer_key").alias(a) for a in attributes])
 
 
 def _product_columns(joined: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def dim_products_current(pn: DataFrame, pc: DataFrame,
     return keyed.select(*DIM_PRODUCT_COLUMNS, *(["_pk"] if keep_join_key else []))
 
 
-def fact_columns(joined: DataFrame) -> DataFrame:
+def fact_columns(joined: DataFrame, *attributes: str) -> DataFrame:
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -152,20 +155,21 @@ def fact_columns(joined: DataFrame) -> DataFrame:
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price"))
+        F.col("sls_price"), *attributes)
 
 
-def with_dimension_keys(sd: DataFrame, products: DataFrame, customers: DataFrame,
-                        one_product: bool = False) -> DataFrame:
+def with_dimension_keys(sd: DataFrame, products: DataFrame, customers: DataFrame, one_product: bool = False,
+                        of_product: Sequence[str] = (), of_customer: Sequence[str] = ()) -> DataFrame:
     """Cleansed sales lines with the keys of every product and customer row that they match.
 
+    ``of_product`` and ``of_customer`` name attributes to bring along, which spares a second lookup.
     ``one_product`` tells that product numbers don't repeat. Grouping by them lets Spark know it too,
     so that reports without product columns don't look products up.
     """
-    pr = products.select(compare_key(F.col("product_number")).alias("_pk"), "product_key")
+    pr = products.select(compare_key(F.col("product_number")).alias("_pk"), "product_key", *of_product)
     if one_product:
-        pr = pr.groupBy("_pk").agg(F.min("product_key").alias("product_key"))
-    cu = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+        pr = pr.groupBy("_pk").agg(*[F.min(c).alias(c) for c in ("product_key", *of_product)])
+    cu = customers.select(F.col("customer_id").alias("_cid"), "customer_key", *of_customer)
     joined = left_lookup(sd, pr, compare_key(F.col("sls_prd_key")) == F.col("_pk"))
     joined = left_lookup(joined, cu, F.col("sls_cust_id") == F.col("_cid"))
     return joined.drop("_pk", "_cid")
@@ -176,15 +180,17 @@ def fact_sales(sd: DataFrame, products: DataFrame, customers: DataFrame) -> Data
     return fact_columns(with_dimension_keys(sd, products, customers))
 
 
-def fact_sales_current(sd: DataFrame, products_current: DataFrame,
-                       customers: DataFrame) -> DataFrame:
+def fact_sales_current(sd: DataFrame, products_current: DataFrame, customers: DataFrame,
+                       of_product: Sequence[str] = (), of_customer: Sequence[str] = ()) -> DataFrame:
     """Sales fact in current mode: exactly one row per cleansed sales line.
 
     ``products_current`` must hold one row per normalized product number, and the
     customer key is the smallest key of the customer's dimension rows, so neither
-    lookup multiplies lines.
+    lookup multiplies lines. Attributes named by ``of_product`` and ``of_customer`` follow.
     """
-    return fact_columns(with_dimension_keys(sd, products_current, customer_key_per_id(customers), one_product=True))
+    keyed = with_dimension_keys(sd, products_current, customer_key_per_id(customers, *of_customer), True,
+                                of_product, of_customer)
+    return fact_columns(keyed, *of_product, *of_customer)
 
 
 class StarSchema:

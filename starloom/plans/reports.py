@@ -16,7 +16,7 @@ from starloom.functions import calendar_months, compare_key, completed_years, mo
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
 from starloom.plans import incremental, refresh
-from starloom.plans.gold import StarSchema, customer_rows
+from starloom.plans.gold import StarSchema, customer_rows, fact_sales_current
 from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
@@ -802,31 +802,36 @@ FROM (SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_
       FROM fact_sales_current) f"""
 
 
-def sales_rollup_country_category(fact: DataFrame, products: DataFrame,
-                                  customers: DataFrame) -> DataFrame:
+def sales_rollup_country_category(fact: DataFrame) -> DataFrame:
     """Revenue, units and orders by year, country and category with rollup subtotals.
 
-    ``grouping_level`` is 0 for (year, country, category), 1 per (year, country),
-    2 per year and 3 for the grand total, so a real NULL is told from a rolled-up one.
+    ``fact`` carries the country and category of each line. ``grouping_level`` is 0 for
+    (year, country, category), 1 per (year, country), 2 per year and 3 for the grand total,
+    so a real NULL is told from a rolled-up one.
     """
-    countries = customers.select(F.col("customer_key").alias("_ck"), "country")
-    cats = products.select(F.col("product_key").alias("_pk_key"), "category")
-    joined = left_lookup(fact, countries, F.col("customer_key") == F.col("_ck"))
-    joined = left_lookup(joined, cats, F.col("product_key") == F.col("_pk_key"))
-    # Lines are summed per (year, country, category, order) first, so the rollup's
-    # row expansion and its distinct order count work on order-level rows.
-    per_order = (joined.groupBy(F.year("order_date").cast("int").alias("order_year"),
-                                "country", "category", "order_number")
-                       .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
-    rolled = (per_order.rollup("order_year", "country", "category")
-                       .agg(F.grouping_id().alias("_gid"),
-                            F.sum("s").alias("total_sales"),
-                            F.sum("q").alias("total_quantity"),
-                            F.count_distinct("order_number").alias("orders")))
+    per_order = (fact.groupBy(F.year("order_date").cast("int").alias("order_year"),
+                              "country", "category", "order_number")
+                     .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
+    # An order counts once in each group of a level: at its first row there, in the order of the
+    # groups. Counts then add up like sums, and no order numbers are shuffled for the subtotals.
+    w = Window.partitionBy("order_number").orderBy("order_year", "country", "category")
+    marked = per_order.withColumn("_last", F.lag(F.struct("order_year", "country")).over(w))
+    known, first = F.col("order_number").isNotNull(), F.col("_last").isNull()
+    new_year = first | ~F.col("_last.order_year").eqNullSafe(F.col("order_year"))
+    new_country = new_year | ~F.col("_last.country").eqNullSafe(F.col("country"))
+    rolled = (marked.select("order_year", "country", "category", "s", "q", known.alias("_in_0"),
+                            (known & new_country).alias("_in_1"), (known & new_year).alias("_in_2"),
+                            (known & first).alias("_in_3"))
+                    .rollup("order_year", "country", "category")
+                    .agg(F.grouping_id().alias("_gid"),
+                         F.sum("s").alias("total_sales"),
+                         F.sum("q").alias("total_quantity"),
+                         *[F.count_if(f"_in_{i}").alias(f"_orders_{i}") for i in range(4)]))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
               .when(F.col("_gid") == 3, 2).otherwise(3))
+    orders = F.array(*[F.col(f"_orders_{i}") for i in range(4)])[level]
     return rolled.select(level.cast("int").alias("grouping_level"), "order_year", "country",
-                         "category", "total_sales", "total_quantity", "orders")
+                         "category", "total_sales", "total_quantity", orders.alias("orders"))
 
 
 SALES_ROLLUP_COUNTRY_CATEGORY_SQL = """
@@ -1101,8 +1106,8 @@ def data_span_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_rollup_country_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return sales_rollup_country_category(star.sales_by_number_and_id, star.products_by_number,
-                                         star.customers_by_id)
+    return sales_rollup_country_category(fact_sales_current(
+        star.clean_sales, star.products_by_number, star.customers_by_id, ["category"], ["country"]))
 
 
 def repeat_purchase_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,6 +75,24 @@ def test_reports_without_product_or_customer_columns_join_neither(spark, data_di
     assert "Join LeftOuter" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rollup_looks_each_line_up_once_per_dimension(spark, small):
+    plan = reports.sales_rollup_country_category_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2
+
+
+def test_rollup_counts_an_order_once_in_each_group(spark):
+    day = dt.date(2014, 1, 1)
+    fact = spark.createDataFrame(
+        [("A", day, "France", "Bikes", 5, 1), ("A", day, "France", None, 5, 1), ("A", day, None, "Bikes", 5, 1),
+         ("A", None, None, None, 5, 1), ("B", day, "France", "Bikes", 5, 1), (None, day, "France", "Bikes", 5, 1)],
+        "order_number string, order_date date, country string, category string, sales_amount int, quantity int")
+    orders = {tuple(r)[:4]: r.orders for r in reports.sales_rollup_country_category(fact).collect()}
+    assert orders == {
+        (0, 2014, "France", "Bikes"): 2, (0, 2014, "France", None): 1, (0, 2014, None, "Bikes"): 1, (0, None, None, None): 1,
+        (1, 2014, "France", None): 2, (1, 2014, None, None): 1, (1, None, None, None): 1,
+        (2, 2014, None, None): 2, (2, None, None, None): 1, (3, None, None, None): 2}
+
+
 @pytest.fixture
 def lines(spark, tmp_path):
     rows = [("sales_details_20140101_000000.csv", 2, "SO1,P1,1,20140101,20140102,20140103,5,1,5")]  # made-up order
