@@ -19,9 +19,13 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Input that one task reads, unless the session sets it. Reports combine rows in memory before
-# they shuffle them; packed sales lines take up to thirty times their size there.
-TASK_INPUT = {"spark.sql.files.maxPartitionBytes": "32m"}
+# Input that one task reads from files and from a shuffle, unless the session sets it. Reports
+# combine rows in memory before they shuffle them; packed sales lines take up to thirty times their
+# size there.
+TASK_INPUT = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def build_session(master: str | None = None, app_name: str = "starloom",

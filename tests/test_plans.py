@@ -10,6 +10,7 @@ import pytest
 from starloom.plans import incremental, quality, reports, silver
 from starloom.plans.gold import StarSchema
 from starloom.schemas import EXTRACT_LINES
+from starloom.session import TASK_INPUT
 from starloom.sources import extracts
 from starloom.streaming.extracts import daily_partials
 from starloom.streaming.overdue import late_orders
@@ -93,6 +94,11 @@ def test_rollup_counts_an_order_once_in_each_group(spark):
         (2, 2014, None, None): 2, (2, None, None, None): 1, (3, None, None, None): 2}
 
 
+def test_tasks_read_bounded_pieces_of_files_and_shuffles():
+    pieces = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert all(int(TASK_INPUT[p].removesuffix("m")) <= 32 for p in pieces)
+
+
 @pytest.fixture
 def lines(spark, tmp_path):
     rows = [("sales_details_20140101_000000.csv", 2, "SO1,P1,1,20140101,20140102,20140103,5,1,5")]  # made-up order
