@@ -16,7 +16,7 @@ from starloom.functions import calendar_months, compare_key, completed_years, mo
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
 from starloom.plans import incremental, refresh
-from starloom.plans.gold import StarSchema, customer_rows, fact_sales_current
+from starloom.plans.gold import StarSchema, customer_rows, fact_sales_current, yearly_lines
 from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
@@ -1059,7 +1059,8 @@ def sales_trend_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_sales_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return yearly_sales_by_country(star.sales_by_number_and_id, star.customers_by_id)
+    sales = fact_sales_current(yearly_lines(star.clean_sales), star.products_by_number, star.customers_by_id)
+    return yearly_sales_by_country(sales, star.customers_by_id)
 
 
 def running_total_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:

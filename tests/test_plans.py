@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -94,6 +95,11 @@ def test_rollup_counts_an_order_once_in_each_group(spark):
         (2, 2014, None, None): 2, (2, None, None, None): 1, (3, None, None, None): 2}
 
 
+def test_yearly_sales_are_summed_before_they_meet_the_customers(spark, small):
+    plan = reports.yearly_sales_by_country_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftOuter.*\n\W*:- Aggregate", plan)
+
+
 def test_tasks_read_bounded_pieces_of_files_and_shuffles():
     pieces = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert all(int(TASK_INPUT[p].removesuffix("m")) <= 32 for p in pieces)
