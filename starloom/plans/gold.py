@@ -193,12 +193,12 @@ def fact_sales_current(sd: DataFrame, products_current: DataFrame, customers: Da
     return fact_columns(keyed, *of_product, *of_customer)
 
 
-def yearly_lines(sd: DataFrame) -> DataFrame:
-    """Cleansed sales lines with one line per order year and customer, dated to the first day of the year.
+def yearly_lines(sd: DataFrame, key: str = "sls_cust_id") -> DataFrame:
+    """Cleansed sales lines with one line per order year and ``key``, dated to the first day of the year.
 
     Amount and quantity are summed; all other columns are NULL. Fewer rows then meet the dimensions.
     """
-    sums = sd.groupBy(F.trunc("sls_order_dt", "year").alias("sls_order_dt"), "sls_cust_id").agg(
+    sums = sd.groupBy(F.trunc("sls_order_dt", "year").alias("sls_order_dt"), key).agg(
         F.sum("sls_sales").alias("sls_sales"), F.sum("sls_quantity").alias("sls_quantity"))
     return sums.select(*[F.col(f.name) if f.name in sums.columns else F.lit(None).cast(f.dataType).alias(f.name)
                          for f in sd.schema])

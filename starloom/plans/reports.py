@@ -1019,7 +1019,8 @@ def monthly_sales_forecast_job(spark: SparkSession, source_dir: str, horizon: in
 
 def sales_by_product_line_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return sales_by_product_line_year(star.sales_by_number_and_id, star.products_by_number)
+    sales = fact_sales_current(yearly_lines(star.clean_sales, "sls_prd_key"), star.products_by_number, star.customers_by_id)
+    return sales_by_product_line_year(sales, star.products_by_number)
 
 
 def customer_gender_country_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -100,6 +100,11 @@ def test_yearly_sales_are_summed_before_they_meet_the_customers(spark, small):
     assert re.search(r"Join LeftOuter.*\n\W*:- Aggregate", plan)
 
 
+def test_product_line_sales_are_summed_before_they_meet_the_products(spark, small):
+    plan = reports.sales_by_product_line_year_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"Join LeftOuter.*\n\W*:- (\w+)", plan)) == {"Aggregate"}
+
+
 def test_tasks_read_bounded_pieces_of_files_and_shuffles():
     pieces = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert all(int(TASK_INPUT[p].removesuffix("m")) <= 32 for p in pieces)
