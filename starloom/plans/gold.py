@@ -193,6 +193,15 @@ def fact_sales_current(sd: DataFrame, products_current: DataFrame, customers: Da
     return fact_columns(keyed, *of_product, *of_customer)
 
 
+def sales_by_source_keys(sd: DataFrame) -> DataFrame:
+    """Cleansed sales lines in the fact's columns, keyed by product number and customer id.
+
+    They met no dimension yet. Reports sum them first and look only the sums up.
+    """
+    return fact_columns(sd.select("*", compare_key(F.col("sls_prd_key")).alias("product_key"),
+                                  F.col("sls_cust_id").alias("customer_key")))
+
+
 def yearly_lines(sd: DataFrame, key: str = "sls_cust_id") -> DataFrame:
     """Cleansed sales lines with one line per order year and ``key``, dated to the first day of the year.
 

@@ -16,7 +16,7 @@ from starloom.functions import calendar_months, compare_key, completed_years, mo
 from starloom.operators.history import sequence_in_groups
 from starloom.operators.lookup import left_lookup
 from starloom.plans import incremental, refresh
-from starloom.plans.gold import StarSchema, customer_rows, fact_sales_current, yearly_lines
+from starloom.plans.gold import StarSchema, customer_rows, fact_sales_current, sales_by_source_keys, yearly_lines
 from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
@@ -494,23 +494,31 @@ SELECT CASE WHEN lifespan_months >= 12 AND total_sales > 5000 THEN 'VIP'
 FROM customer_totals GROUP BY 1"""
 
 
-def _product_totals(fact: DataFrame) -> DataFrame:
-    rows = fact.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
-    price = F.when((F.col("quantity") > 0) & F.col("sales_amount").isNotNull(),
-                   F.col("sales_amount") / F.col("quantity"))
-    return (rows.groupBy("product_key")
-                .agg(F.count_distinct("order_number").alias("total_orders"),
-                     F.count_distinct("customer_key").alias("total_customers"),
-                     F.sum("sales_amount").alias("total_sales"),
-                     F.sum("quantity").alias("total_quantity"),
-                     F.min("order_date").alias("first_sale_date"),
-                     F.max("order_date").alias("last_sale_date"),
-                     F.avg(price).cast("double").alias("avg_selling_price")))
+def _product_totals(fact: DataFrame, bought: DataFrame | None = None) -> DataFrame:
+    """Per product key: orders, customers, sales, units, first and last sale and mean price.
 
+    Customers are counted in ``bought``, by default the fact itself. Counting them apart from the
+    orders spares Spark a copy of every line for each of the two distinct counts.
+    """
+    def dated(lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
 
-def product_report(fact: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
-    """Per-product performance: orders, customers, revenue, units, price, recency and lifespan."""
-    totals = _product_totals(fact)
+    price = F.when((F.col("quantity") > 0) & F.col("sales_amount").isNotNull(),
+                   F.col("sales_amount") / F.col("quantity"))
+    totals = (dated(fact).groupBy("product_key")
+              .agg(F.count_distinct("order_number").alias("total_orders"),
+                   F.sum("sales_amount").alias("total_sales"),
+                   F.sum("quantity").alias("total_quantity"),
+                   F.min("order_date").alias("first_sale_date"),
+                   F.max("order_date").alias("last_sale_date"),
+                   F.avg(price).cast("double").alias("avg_selling_price")))
+    customers = (dated(fact if bought is None else bought).groupBy(F.col("product_key").alias("_bought"))
+                 .agg(F.count_distinct("customer_key").alias("_customers")))
+    return totals.join(customers, F.col("product_key") == F.col("_bought"), "left").select(
+        *totals.columns, F.coalesce("_customers", F.lit(0)).cast("long").alias("total_customers"))
+
+
+def _describe_products(totals: DataFrame, products: DataFrame, as_of) -> DataFrame:
     dim = products.select("product_key", "product_name", "category", "subcategory", "cost")
     return totals.join(dim, "product_key", "left").select(
         "product_key", "product_name", "category", "subcategory", "cost", "total_orders",
@@ -520,6 +528,25 @@ def product_report(fact: DataFrame, products: DataFrame, as_of=None) -> DataFram
         "avg_selling_price")
 
 
+def product_report(fact: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
+    """Per-product performance: orders, customers, revenue, units, price, recency and lifespan."""
+    return _describe_products(_product_totals(fact), products, as_of)
+
+
+def product_report_of_lines(lines: DataFrame, products: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """``product_report`` of lines keyed by product number and customer id.
+
+    Lines are summed per product number before they meet ``products``, whose numbers don't repeat.
+    Only product numbers and customer ids meet ``customers``, as unknown customers don't count.
+    """
+    known = customers.select(F.col("customer_id").alias("_known"))
+    bought = left_lookup(lines.select("product_key", "customer_key", "order_date"), known,
+                         F.col("customer_key") == F.col("_known")).where(F.col("_known").isNotNull())
+    totals = _product_totals(lines, bought).withColumnRenamed("product_key", "_number")
+    keys = products.select(compare_key(F.col("product_number")).alias("_number"), "product_key")
+    return _describe_products(totals.join(keys, "_number"), products, as_of)
+
+
 _PRODUCT_TOTALS_SQL = """
 product_totals AS (
   SELECT product_key, count(DISTINCT order_number) AS total_orders,
@@ -1045,7 +1072,9 @@ def customer_segments_job(spark: SparkSession, source_dir: str, min_months: int
 
 def product_report_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    return product_report(star.fact_sales_current, star.dim_products_current, as_of)
+    star._prefetch("dim_products_current", "customers_by_id")
+    return product_report_of_lines(sales_by_source_keys(star.clean_sales), star.dim_products_current,
+                                   star.customers_by_id, as_of)
 
 
 def product_revenue_segments_job(spark: SparkSession, source_dir: str,

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from starloom.plans import incremental, quality, reports, silver
-from starloom.plans.gold import StarSchema
+from starloom.plans.gold import StarSchema, fact_sales_current, sales_by_source_keys
 from starloom.schemas import EXTRACT_LINES
 from starloom.session import TASK_INPUT
 from starloom.sources import extracts
@@ -105,6 +105,27 @@ def test_product_line_sales_are_summed_before_they_meet_the_products(spark, smal
     assert set(re.findall(r"Join LeftOuter.*\n\W*:- (\w+)", plan)) == {"Aggregate"}
 
 
+def test_product_report_copies_no_line_for_its_distinct_counts(spark, small):
+    plan = reports.product_report_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
+def test_product_report_of_lines_equals_the_report_of_the_fact(spark):
+    day = dt.date(2014, 1, 1)
+    sales = spark.createDataFrame(
+        [("A", "p1 ", 1, day, 10, 2), ("A", "P1", 2, day, 5, 1), ("B", "P1", 9, day, 7, 0), (None, "P1", None, day, None, 1),
+         ("C", "P1", 1, None, 90, 1), ("D", "P2", 9, day, 4, 1), ("E", "P3", 1, day, 3, 1), ("F", None, 1, day, 3, 1)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_sales int, sls_quantity int"
+    ).selectExpr("*", "sls_order_dt AS sls_ship_dt", "sls_order_dt AS sls_due_dt", "sls_sales AS sls_price")
+    products = spark.createDataFrame([(1, "P1", "one", "Bikes", "Road", 3), (2, "P2", "two", None, None, None), (3, "P4", "four", None, None, 1)],
+                                     "product_key long, product_number string, product_name string, category string, subcategory string, cost int")
+    customers = spark.createDataFrame([(1, 11), (2, 12)], "customer_id long, customer_key long")
+    whole = reports.product_report(fact_sales_current(sales, products, customers), products, day).collect()
+    summed = reports.product_report_of_lines(sales_by_source_keys(sales), products, customers, day).collect()
+    assert sorted(summed) == sorted(whole)
+    assert {r.product_key: (r.total_orders, r.total_customers, r.total_sales) for r in summed} == {1: (2, 2, 22), 2: (1, 0, 4)}
+
+
 def test_tasks_read_bounded_pieces_of_files_and_shuffles():
     pieces = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert all(int(TASK_INPUT[p].removesuffix("m")) <= 32 for p in pieces)
